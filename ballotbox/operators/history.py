@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotbox import DEFAULT_K
-from ballotbox.operators.ordering import ordered_scan
+from ballotbox.operators.ordering import ordered_scan, suggest_bucket_width
 from ballotbox.operators.ranking import board_order
 
 FIELDS = ["title_id", "score", "rating_average", "vote_count", "total_votes", "title_count"]
@@ -35,14 +35,27 @@ DEFAULT_BLOCK_UPDATES = 32
 
 
 def block_plan(entries: DataFrame, block_updates: int = DEFAULT_BLOCK_UPDATES) -> tuple[int, int]:
-    """Block width in position units and the last block number (one small aggregate)."""
-    stats = entries.agg(F.min("pos").alias("lo"), F.max("pos").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    """Block width in position units and the last block number (one small aggregate).
+
+    The width is sized on the rows that can emit and qualify: only they start
+    candidate entries and open boards, so only they make a block busy. Entries
+    carried over from earlier state may lie far back without widening blocks.
+    """
+    can_emit = F.col("can_emit") if "can_emit" in entries.columns else F.lit(True)
+    busy = F.col("qualifies") & can_emit
+    stats = entries.agg(
+        F.min(F.when(busy, F.col("pos"))).alias("lo"),
+        F.max(F.when(busy, F.col("pos"))).alias("hi"),
+        F.count(F.when(busy, 1)).alias("n"),
+        F.max("pos").alias("last"),
+    ).first()
     if stats is None or not stats["n"]:
-        return 1, 0
+        last = 0 if stats is None or stats["last"] is None else int(stats["last"])
+        return max(1, last + 1), 0
     span = int(stats["hi"]) - int(stats["lo"]) + 1
     blocks = max(1, -(-int(stats["n"]) // block_updates))
     width = max(1, -(-span // blocks))
-    return width, int(stats["hi"]) // width
+    return width, max(0, int(stats["last"]) // width)
 
 
 def with_intervals(entries: DataFrame, width: int) -> DataFrame:
@@ -50,9 +63,13 @@ def with_intervals(entries: DataFrame, width: int) -> DataFrame:
 
     ``next_pos`` is found before any threshold filter, so an update that takes
     a title below the threshold still closes its earlier entry (a retraction).
+    Rows with ``can_emit`` false (entries carried over from earlier state)
+    take part as candidates and predecessors but never open a board.
     """
     scanned = ordered_scan(entries, ["pos"], width, keys=["title_id"], lags=["qualifies"], leads=["pos"])
     emits = F.col("qualifies") | F.coalesce(F.col("prev_qualifies"), F.lit(False))
+    if "can_emit" in entries.columns:
+        emits = emits & F.col("can_emit")
     return scanned.withColumn("emits", emits).drop("prev_qualifies")
 
 
@@ -83,15 +100,16 @@ def boards_at(
 ) -> tuple[DataFrame, DataFrame]:
     """Board rows for every emitting update, and the emissions themselves.
 
-    ``entries``: one row per update with ``pos`` (unique, integral, arrival
-    order), ``board_seq``, the entry ``FIELDS`` and ``qualifies``. Returns
+    ``entries``: one row per update with ``pos`` (unique per title, integral,
+    non-negative, arrival order), ``board_seq``, the entry ``FIELDS``,
+    ``qualifies`` and optionally ``can_emit``. Returns
     the board rows (``pos``, ``board_seq``, ``rank`` and the entry fields)
     and the emissions (``pos``, ``board_seq``); an emission whose board is
     empty has no rows.
     """
     width, last_block = block_plan(entries, block_updates)
     levels = max(1, int(last_block).bit_length())
-    scanned = with_intervals(entries, width)
+    scanned = with_intervals(entries, suggest_bucket_width(entries, "pos"))
     blk = lambda c: F.expr(f"`{c}` div {width}")
 
     cand = scanned.filter("qualifies").select(
