@@ -135,24 +135,29 @@ def counts_up_to(
     order: Sequence[str],
     width: int,
     weights: Mapping[str, str],
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """For each query row, sum event weights over events ordered at or before it.
 
     ``events`` has the ``order`` columns and one column per weight;
     ``queries`` has the ``order`` columns plus any payload columns. Events
-    that tie with a query in every order column count as before it. Only the
-    order columns, weights and query payload are shuffled.
+    that tie with a query in every order column count as before it. With
+    ``keys``, only events of the same key count. Only the keys, order
+    columns, weights and query payload are shuffled.
     """
     order = list(order)
-    payload = [c for c in queries.columns if c not in order]
+    keys = list(keys)
+    payload = [c for c in queries.columns if c not in order and c not in keys]
     wcols = list(weights.values())
     ev = events.select(
+        *keys,
         *order,
         F.lit(0).alias("_kind"),
         *[F.col(c).cast("long").alias(c) for c in wcols],
         *[F.lit(None).cast(queries.schema[c].dataType).alias(c) for c in payload],
     )
     qs = queries.select(
+        *keys,
         *order,
         F.lit(1).alias("_kind"),
         *[F.lit(0).cast("long").alias(c) for c in wcols],
@@ -162,9 +167,10 @@ def counts_up_to(
         ev.unionByName(qs),
         [*order, "_kind"],
         width,
+        keys=keys,
         sums={name: F.col(c) for name, c in weights.items()},
     )
-    return scanned.filter(F.col("_kind") == 1).select(*order, *payload, *weights.keys())
+    return scanned.filter(F.col("_kind") == 1).select(*keys, *order, *payload, *weights.keys())
 
 
 def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotbox.functions.single import mean_rating
+from ballotbox.operators.metrics import Taps, maybe_tap
 from ballotbox.operators.ordering import counts_up_to, ordered_scan
 
 SEQ = ("seq",)
@@ -107,7 +108,7 @@ def rating_average(totals: DataFrame) -> DataFrame:
     )
 
 
-def vote_entries(votes: DataFrame, width: int, order: Sequence[str] = SEQ) -> DataFrame:
+def vote_entries(votes: DataFrame, width: int, order: Sequence[str] = SEQ, taps: Taps | None = None) -> DataFrame:
     """Every vote with its title's entry right after it.
 
     Adds rating_sum and vote_count (the title's votes so far), total_votes
@@ -118,6 +119,7 @@ def vote_entries(votes: DataFrame, width: int, order: Sequence[str] = SEQ) -> Da
     order = list(order)
     payload = [c for c in votes.columns if c not in order]
     firsts = votes.groupBy("title_id").agg(F.min(F.struct(*order)).alias("_first"))
+    firsts = maybe_tap(taps, "titles", firsts)
     events = votes.select(*order, F.lit(1).alias("w_vote"), F.lit(0).alias("w_title")).unionByName(
         firsts.select("_first.*", F.lit(0).alias("w_vote"), F.lit(1).alias("w_title"))
     )

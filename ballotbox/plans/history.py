@@ -28,9 +28,9 @@ class History:
     work_dir: str | None
 
 
-def entries_from_votes(votes: DataFrame, width: int, min_votes: int, order=("seq",)) -> DataFrame:
+def entries_from_votes(votes: DataFrame, width: int, min_votes: int, order=("seq",), taps=None) -> DataFrame:
     """Per vote: the voted title's new entry, scored, with ``qualifies``."""
-    e = totals.vote_entries(votes, width, order)
+    e = totals.vote_entries(votes, width, order, taps)
     e = e.withColumn("rating_average", single.mean_rating(F.col("rating_sum"), F.col("vote_count")))
     return ranking.with_score(e).withColumn("qualifies", F.col("vote_count") > F.lit(min_votes))
 
