@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from ballotbox import DEFAULT_K
 from ballotbox.operators.ordering import ordered_scan, suggest_bucket_width
 from ballotbox.operators.ranking import board_order
+from ballotbox.session import ensure_checkpoint_dir
 
 FIELDS = ["title_id", "score", "rating_average", "vote_count", "total_votes", "title_count"]
 HISTORY_COLUMNS = ["board_seq", "rank", *FIELDS]
@@ -107,6 +108,10 @@ def boards_at(
     and the emissions (``pos``, ``board_seq``); an emission whose board is
     empty has no rows.
     """
+    # The entries feed two sizing aggregates and several branches of the plan;
+    # a reliable checkpoint computes them once and cuts the lineage there.
+    ensure_checkpoint_dir(entries.sparkSession)
+    entries = entries.checkpoint(eager=True)
     width, last_block = block_plan(entries, block_updates)
     levels = max(1, int(last_block).bit_length())
     scanned = with_intervals(entries, suggest_bucket_width(entries, "pos"))

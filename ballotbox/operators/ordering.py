@@ -57,6 +57,29 @@ def suggest_bucket_width(
     return max(1, -(-span // buckets))
 
 
+def order_value(order: Sequence[str]) -> Column:
+    """The order key as one comparable value: the column itself, or a struct of several."""
+    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
+
+
+def min_key(order: Sequence[str]) -> Column:
+    """Smallest order key as a struct of the order columns.
+
+    A single column is aggregated as itself, which keeps the aggregate
+    hash-based; only composite keys need the struct comparison.
+    """
+    if len(order) == 1:
+        return F.struct(F.min(order[0]).alias(order[0]))
+    return F.min(F.struct(*order))
+
+
+def max_key(order: Sequence[str]) -> Column:
+    """Greatest order key as a struct of the order columns (see ``min_key``)."""
+    if len(order) == 1:
+        return F.struct(F.max(order[0]).alias(order[0]))
+    return F.max(F.struct(*order))
+
+
 def bucket_of(column: str, width: int) -> Column:
     """Monotone bucket of an integral order column (integer division)."""
     return F.expr(f"`{column}` div {int(width)}")
@@ -93,7 +116,7 @@ def ordered_scan(
         bucket_of(order[0], width).alias(BUCKET),
         *[sums[n].alias(f"_v{i}") for i, n in enumerate(names)],
     )
-    order_key = F.struct(*order)
+    order_key = order_value(order)
     aggs = [F.sum(f"_v{i}").alias(f"_t{i}") for i in range(len(names))]
     if lags:
         aggs.append(F.max_by(F.struct(*lags), order_key).alias("_last"))

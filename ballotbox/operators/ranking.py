@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ballotbox import DEFAULT_K, DEFAULT_MIN_VOTES
 from ballotbox.functions import single
-from ballotbox.operators.ordering import counts_up_to, rank_all
+from ballotbox.operators.ordering import counts_up_to, min_key, order_value, rank_all
 
 SEQ = ("seq",)
 ENTRY_COLUMNS = ["title_id", "score", "rating_average", "vote_count", "total_votes", "title_count"]
@@ -29,7 +29,7 @@ def running_title_count(updates: DataFrame, width: int, order: Sequence[str] = S
     the number of first updates at or before it.
     """
     order = list(order)
-    firsts = updates.groupBy("title_id").agg(F.min(F.struct(*order)).alias("_f"))
+    firsts = updates.groupBy("title_id").agg(min_key(order).alias("_f"))
     events = firsts.select("_f.*", F.lit(1).alias("w_first"))
     return counts_up_to(events, updates, order, width, {"title_count": "w_first"})
 
@@ -39,7 +39,7 @@ def latest_ratings(stamped: DataFrame, order: Sequence[str] = SEQ) -> DataFrame:
     others = [c for c in stamped.columns if c != "title_id"]
     return (
         stamped.groupBy("title_id")
-        .agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"))
+        .agg(F.max_by(F.struct(*others), order_value(order)).alias("_latest"))
         .select("title_id", "_latest.*")
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ballotbox.functions.single import mean_rating
 from ballotbox.operators.metrics import Taps, maybe_tap
-from ballotbox.operators.ordering import counts_up_to, ordered_scan
+from ballotbox.operators.ordering import counts_up_to, max_key, min_key, order_value, ordered_scan
 
 SEQ = ("seq",)
 
@@ -49,12 +49,12 @@ def title_aggregates(votes: DataFrame, order: Sequence[str] = SEQ, last_of: Sequ
 
     ``last_of`` columns are taken from the title's last vote.
     """
-    key = F.struct(*order)
+    key = order_value(order)
     aggs = [
         F.sum(F.col("rating").cast("long")).alias("rating_sum"),
         F.count(F.lit(1)).alias("vote_count"),
-        F.min(key).alias("_first"),
-        F.max(key).alias("_last"),
+        min_key(order).alias("_first"),
+        max_key(order).alias("_last"),
     ]
     aggs += [F.max_by(F.col(c), key).alias(c) for c in last_of]
     return votes.groupBy("title_id").agg(*aggs)
@@ -118,7 +118,7 @@ def vote_entries(votes: DataFrame, width: int, order: Sequence[str] = SEQ, taps:
     """
     order = list(order)
     payload = [c for c in votes.columns if c not in order]
-    firsts = votes.groupBy("title_id").agg(F.min(F.struct(*order)).alias("_first"))
+    firsts = votes.groupBy("title_id").agg(min_key(order).alias("_first"))
     firsts = maybe_tap(taps, "titles", firsts)
     events = votes.select(*order, F.lit(1).alias("w_vote"), F.lit(0).alias("w_title")).unionByName(
         firsts.select("_first.*", F.lit(0).alias("w_vote"), F.lit(1).alias("w_title"))

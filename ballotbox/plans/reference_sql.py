@@ -34,6 +34,16 @@ WITH msg AS (
 
 READ_VOTES_SQL = VOTES_CTE + "SELECT seq, title_id, rating FROM votes"
 
+KEY_BY_TITLE_SQL = VOTES_CTE + "SELECT title_id, seq, rating FROM votes"
+
+STREAM_RATINGS_SQL = VOTES_CTE + """
+SELECT seq, title_id,
+       CAST(CAST(sum(rating) OVER w AS FLOAT) / CAST(count(*) OVER w AS FLOAT) AS FLOAT) AS rating_average,
+       CAST(count(*) OVER w AS BIGINT) AS vote_count,
+       CAST(row_number() OVER (ORDER BY seq) AS BIGINT) AS total_votes
+FROM votes WINDOW w AS (PARTITION BY title_id ORDER BY seq)
+"""
+
 VOTE_QUARANTINE_SQL = VOTES_CTE + """
 SELECT seq, kafka_partition, kafka_offset, msg_value, reason FROM parsed WHERE reason IS NOT NULL
 """
@@ -308,3 +318,22 @@ SELECT title_id, CAST(CAST(rating_sum AS FLOAT) / CAST(vote_count AS FLOAT) AS F
        vote_count, total_votes
 FROM title_state
 """
+
+RATING_INGEST_STREAM_SQL = UPDATES_CTE + """
+SELECT title_id, seq, rating_average, vote_count, total_votes FROM updates
+QUALIFY row_number() OVER (PARTITION BY title_id ORDER BY seq DESC) = 1
+"""
+
+RANKING_INPUTS_SQL = UPDATES_CTE + """
+SELECT title_id, rating_average, vote_count, total_votes, title_count FROM stamped
+QUALIFY row_number() OVER (PARTITION BY title_id ORDER BY seq DESC) = 1
+"""
+
+AVG_VOTES_PER_TITLE_SQL = UPDATES_CTE + """
+SELECT seq, title_id, CAST(CAST(total_votes AS FLOAT) / CAST(title_count AS FLOAT) AS FLOAT) AS avg_votes FROM stamped
+"""
+
+MIN_VOTES_FILTER_SQL = UPDATES_CTE + """
+SELECT title_id, score, vote_count FROM scored WHERE vote_count > 500
+QUALIFY row_number() OVER (PARTITION BY title_id ORDER BY seq DESC) = 1
+"""
