@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotbox import DEFAULT_MIN_VOTES
-from ballotbox.operators.ordering import ordered_scan
+from ballotbox.operators.ordering import Buckets, ordered_scan
 
 
-def threshold_crossings(updates: DataFrame, width: int, min_votes: int = DEFAULT_MIN_VOTES) -> DataFrame:
+def threshold_crossings(updates: DataFrame, width: Buckets, min_votes: int = DEFAULT_MIN_VOTES) -> DataFrame:
     """Updates that change their title's qualifying status: 'qualify' or 'retract'."""
     scanned = ordered_scan(updates.select("seq", "title_id", "vote_count"), ["seq"], width, keys=["title_id"], lags=["vote_count"])
     now = F.col("vote_count") > F.lit(min_votes)
@@ -18,7 +18,7 @@ def threshold_crossings(updates: DataFrame, width: int, min_votes: int = DEFAULT
     return scanned.select("seq", "title_id", event.alias("event"), "vote_count").filter(F.col("event").isNotNull())
 
 
-def rating_stream_audit(updates: DataFrame, width: int) -> DataFrame:
+def rating_stream_audit(updates: DataFrame, width: Buckets) -> DataFrame:
     """One row per update and rule it breaks.
 
     Rules: the message key is present (null_key) and equals the title

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotbox import DEFAULT_K
-from ballotbox.operators.ordering import ordered_scan, suggest_bucket_width
+from ballotbox.operators.ordering import Buckets, ordered_scan, suggest_bucket_width
 from ballotbox.operators.ranking import board_order
 from ballotbox.session import ensure_checkpoint_dir
 
@@ -59,7 +59,7 @@ def block_plan(entries: DataFrame, block_updates: int = DEFAULT_BLOCK_UPDATES) -
     return width, max(0, int(stats["last"]) // width)
 
 
-def with_intervals(entries: DataFrame, width: int) -> DataFrame:
+def with_intervals(entries: DataFrame, width: Buckets) -> DataFrame:
     """Add ``next_pos`` (the title's next update) and ``emits``.
 
     ``next_pos`` is found before any threshold filter, so an update that takes
@@ -103,7 +103,9 @@ def boards_at(
 
     ``entries``: one row per update with ``pos`` (unique per title, integral,
     non-negative, arrival order), ``board_seq``, the entry ``FIELDS``,
-    ``qualifies`` and optionally ``can_emit``. Returns
+    ``qualifies`` and optionally ``can_emit``. Positions should be dense
+    (1..n) where boards can be emitted, so every block holds the same number
+    of updates however bursty the original ``seq`` values are. Returns
     the board rows (``pos``, ``board_seq``, ``rank`` and the entry fields)
     and the emissions (``pos``, ``board_seq``); an emission whose board is
     empty has no rows.
@@ -157,13 +159,14 @@ def boards_at(
     return ranked.select("pos", "board_seq", "rank", *FIELDS), emitting.select("pos", "board_seq")
 
 
-def board_changes(board_rows: DataFrame, emitted: DataFrame, width: int) -> DataFrame:
+def board_changes(board_rows: DataFrame, emitted: DataFrame) -> DataFrame:
     """Titles entering or leaving from one emitted board to the next.
 
     Each board's rows are re-keyed to the following board and full-outer
     joined with that board's rows on (board, title): a title only on the new
     board enters, a title only on the old one exits.
     """
+    width = suggest_bucket_width(emitted, "pos")
     nxt = ordered_scan(emitted.select("pos", "board_seq"), ["pos"], width, leads=["pos", "board_seq"])
     cur = board_rows.select("pos", "title_id", F.lit(True).alias("_now"))
     prev = (

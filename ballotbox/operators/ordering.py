@@ -22,6 +22,7 @@ Values carried from the previous or next row of the same key (``lags`` and
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,30 +32,116 @@ DEFAULT_ROWS_PER_BUCKET = 1 << 20
 MAX_BUCKETS = 1 << 20
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """How an integral order column is cut into buckets.
+
+    The column is cut into equal ranges of ``width`` from ``origin``. A range
+    holding far more rows than its share (a burst of dense values) is cut
+    again, between the least and greatest value it actually holds, into
+    sub-ranges sized to hold about a share each; one more level does the same
+    inside overfull sub-ranges. ``levels[d]`` lists (range start, sub-range
+    origin, sub-range width) for depth d. The bucket is the path (range,
+    sub-range, ...), which orders like the column itself and depends on the
+    row's value only, so every branch of a plan agrees on it.
+    """
+
+    origin: int
+    width: int
+    levels: tuple[tuple[tuple[int, int, int], ...], ...] = ()
+
+    def _path(self, column: str) -> tuple[list[Column], Column, Column]:
+        value = F.col(column)
+        top = F.expr(f"(`{column}` - {int(self.origin)}) div {int(self.width)}")
+        parts = [top]
+        start = top * F.lit(int(self.width)) + F.lit(int(self.origin))
+        depth = F.lit(0)
+        refined = F.lit(True)
+        for level in self.levels:
+            origins = F.create_map(*[F.lit(x).cast("long") for s, o, _ in level for x in (s, o)])
+            widths = F.create_map(*[F.lit(x).cast("long") for s, _, w in level for x in (s, w)])
+            o = F.when(refined, F.element_at(origins, start))
+            w = F.when(refined, F.element_at(widths, start))
+            index = ((value - o) / w).cast("long")
+            parts.append(F.coalesce(index, F.lit(0).cast("long")))
+            start = F.when(w.isNotNull(), o + index * w).otherwise(start)
+            depth = F.when(w.isNotNull(), depth + 1).otherwise(depth)
+            refined = w.isNotNull()
+        return parts, start, depth
+
+    def of(self, column: str) -> Column:
+        parts = self._path(column)[0]
+        if len(parts) == 1:
+            return parts[0]
+        return F.struct(*[p.alias(f"b{i}") for i, p in enumerate(parts)])
+
+    def leaves(self, column: str) -> tuple[Column, Column]:
+        """(start, depth) of the deepest range holding the row."""
+        _, start, depth = self._path(column)
+        return start, depth
+
+
+MAX_LEVELS = 2
+MAX_REFINED = 4096
+
+
+def as_buckets(width: int | Buckets) -> Buckets:
+    return width if isinstance(width, Buckets) else Buckets(0, int(width))
+
+
 def suggest_bucket_width(
     df: DataFrame,
     column: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     min_buckets: int | None = None,
-) -> int:
-    """Pick a bucket width for ``column`` from its range and row count.
+) -> Buckets:
+    """Plan buckets for ``column`` from its range, row count and histogram.
 
-    Reads only one column. The width never affects results, only how the
+    Reads only that column. Results never depend on the buckets, only how the
     work is spread: about ``rows_per_bucket`` rows per bucket, at least
     ``min_buckets`` buckets (default: four per core) and at most
-    ``MAX_BUCKETS`` so the global offset table stays small enough to broadcast.
+    ``MAX_BUCKETS`` top-level ranges so the global offset table stays small
+    enough to broadcast. Ranges holding more than four times their share are
+    cut again (see ``Buckets``).
     """
     stats = df.agg(
         F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(F.lit(1)).alias("n")
     ).first()
     if stats is None or stats["n"] == 0 or stats["lo"] is None:
-        return 1
+        return Buckets(0, 1)
     if min_buckets is None:
         min_buckets = 4 * df.sparkSession.sparkContext.defaultParallelism
-    span = int(stats["hi"]) - int(stats["lo"]) + 1
-    buckets = max(min_buckets, -(-int(stats["n"]) // rows_per_bucket))
-    buckets = min(buckets, MAX_BUCKETS)
-    return max(1, -(-span // buckets))
+    n, lo, hi = int(stats["n"]), int(stats["lo"]), int(stats["hi"])
+    buckets = min(max(min_buckets, -(-n // rows_per_bucket)), MAX_BUCKETS)
+    width = max(1, -(-(hi - lo + 1) // buckets))
+    share = max(1, -(-n // buckets))
+    plan = Buckets(lo, width)
+    values = df.select(column)
+    for _ in range(MAX_LEVELS):
+        start, depth = plan.leaves(column)
+        hot = (
+            values.select(start.alias("s"), depth.alias("d"), F.col(column).alias("v"))
+            .groupBy("s", "d")
+            .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+            .filter((F.col("c") > 4 * share) & (F.col("hi") > F.col("lo")))
+            .orderBy(F.col("c").desc())
+            .limit(MAX_REFINED)
+            .collect()
+        )
+        if not hot:
+            break
+        levels = [list(level) for level in plan.levels]
+        for r in hot:
+            d = int(r["d"])
+            if d >= MAX_LEVELS:
+                continue
+            while len(levels) <= d:
+                levels.append([])
+            extent = int(r["hi"]) - int(r["lo"]) + 1
+            parts = min(-(-int(r["c"]) // share), extent)
+            levels[d].append((int(r["s"]), int(r["lo"]), max(1, -(-extent // parts))))
+        plan = Buckets(lo, width, tuple(tuple(sorted(level)) for level in levels))
+    return plan
 
 
 def order_value(order: Sequence[str]) -> Column:
@@ -80,15 +167,15 @@ def max_key(order: Sequence[str]) -> Column:
     return F.max(F.struct(*order))
 
 
-def bucket_of(column: str, width: int) -> Column:
-    """Monotone bucket of an integral order column (integer division)."""
-    return F.expr(f"`{column}` div {int(width)}")
+def bucket_of(column: str, width: int | Buckets) -> Column:
+    """Monotone bucket of an integral, non-negative order column."""
+    return as_buckets(width).of(column)
 
 
 def ordered_scan(
     df: DataFrame,
     order: Sequence[str],
-    width: int,
+    width: int | Buckets,
     keys: Sequence[str] = (),
     sums: Mapping[str, Column] | None = None,
     lags: Sequence[str] = (),
@@ -156,15 +243,18 @@ def counts_up_to(
     events: DataFrame,
     queries: DataFrame,
     order: Sequence[str],
-    width: int,
+    width: int | Buckets,
     weights: Mapping[str, str],
     keys: Sequence[str] = (),
+    query_weights: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """For each query row, sum event weights over events ordered at or before it.
 
     ``events`` has the ``order`` columns and one column per weight;
     ``queries`` has the ``order`` columns plus any payload columns. Events
-    that tie with a query in every order column count as before it. With
+    that tie with a query in every order column count as before it.
+    ``query_weights`` gives query rows a constant weight of their own (a query
+    then counts itself and the queries before it). With
     ``keys``, only events of the same key count. Only the keys, order
     columns, weights and query payload are shuffled.
     """
@@ -179,11 +269,12 @@ def counts_up_to(
         *[F.col(c).cast("long").alias(c) for c in wcols],
         *[F.lit(None).cast(queries.schema[c].dataType).alias(c) for c in payload],
     )
+    query_weights = dict(query_weights or {})
     qs = queries.select(
         *keys,
         *order,
         F.lit(1).alias("_kind"),
-        *[F.lit(0).cast("long").alias(c) for c in wcols],
+        *[F.lit(query_weights.get(c, 0)).cast("long").alias(c) for c in wcols],
         *payload,
     )
     scanned = ordered_scan(

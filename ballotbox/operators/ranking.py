@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ballotbox import DEFAULT_K, DEFAULT_MIN_VOTES
 from ballotbox.functions import single
-from ballotbox.operators.ordering import counts_up_to, min_key, order_value, rank_all
+from ballotbox.operators.ordering import Buckets, counts_up_to, min_key, order_value, rank_all
 
 SEQ = ("seq",)
 ENTRY_COLUMNS = ["title_id", "score", "rating_average", "vote_count", "total_votes", "title_count"]
@@ -21,17 +21,23 @@ def board_order() -> list[Column]:
     return [F.col("score").desc(), F.col("title_id").asc()]
 
 
-def running_title_count(updates: DataFrame, width: int, order: Sequence[str] = SEQ) -> DataFrame:
+def running_title_count(
+    updates: DataFrame, width: Buckets, order: Sequence[str] = SEQ, with_position: bool = False
+) -> DataFrame:
     """Stamp each update with the number of distinct titles seen so far, its own included.
 
     Each title's first update is found with a per-title minimum (a partial
     aggregate, so a hot title costs nothing extra); the count at an update is
-    the number of first updates at or before it.
+    the number of first updates at or before it. ``with_position`` also adds
+    ``pos``, the update's dense arrival number 1..n, from the same scan.
     """
     order = list(order)
     firsts = updates.groupBy("title_id").agg(min_key(order).alias("_f"))
-    events = firsts.select("_f.*", F.lit(1).alias("w_first"))
-    return counts_up_to(events, updates, order, width, {"title_count": "w_first"})
+    events = firsts.select("_f.*", F.lit(1).alias("w_first"), F.lit(0).alias("w_pos"))
+    weights = {"title_count": "w_first"}
+    if with_position:
+        weights["pos"] = "w_pos"
+    return counts_up_to(events, updates, order, width, weights, query_weights={"w_pos": 1})
 
 
 def latest_ratings(stamped: DataFrame, order: Sequence[str] = SEQ) -> DataFrame:

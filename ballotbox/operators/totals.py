@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ballotbox.functions.single import mean_rating
 from ballotbox.operators.metrics import Taps, maybe_tap
-from ballotbox.operators.ordering import counts_up_to, max_key, min_key, order_value, ordered_scan
+from ballotbox.operators.ordering import Buckets, counts_up_to, max_key, min_key, order_value, ordered_scan
 
 SEQ = ("seq",)
 
@@ -27,12 +27,12 @@ def key_by_title(votes: DataFrame) -> DataFrame:
     return votes.filter(F.col("title_id").isNotNull()).select("title_id", "seq", "rating")
 
 
-def running_vote_total(votes: DataFrame, width: int, order: Sequence[str] = SEQ) -> DataFrame:
+def running_vote_total(votes: DataFrame, width: Buckets, order: Sequence[str] = SEQ) -> DataFrame:
     """Stamp each vote with the number of votes so far (1..N) across all titles."""
     return ordered_scan(votes, order, width, sums={"total_votes": F.lit(1).cast("long")})
 
 
-def rating_changelog(votes: DataFrame, width: int, order: Sequence[str] = SEQ) -> DataFrame:
+def rating_changelog(votes: DataFrame, width: Buckets, order: Sequence[str] = SEQ) -> DataFrame:
     """After each vote: the title's cumulative rating sum and vote count, and the vote total."""
     stamped = running_vote_total(votes, width, order)
     return ordered_scan(
@@ -62,7 +62,7 @@ def title_aggregates(votes: DataFrame, order: Sequence[str] = SEQ, last_of: Sequ
 
 def entries_at_last_vote(
     votes: DataFrame,
-    width: int,
+    width: Buckets,
     order: Sequence[str] = SEQ,
     with_title_count: bool = True,
     last_of: Sequence[str] = (),
@@ -91,7 +91,7 @@ def entries_at_last_vote(
     return per_title.drop("_first").join(counted, "title_id")
 
 
-def title_totals(votes: DataFrame, width: int, order: Sequence[str] = SEQ) -> DataFrame:
+def title_totals(votes: DataFrame, width: Buckets, order: Sequence[str] = SEQ) -> DataFrame:
     """Per title: rating_sum, vote_count and the vote total at its latest vote."""
     return entries_at_last_vote(votes, width, order, with_title_count=False).select(
         "title_id", "rating_sum", "vote_count", "total_votes"
@@ -108,7 +108,7 @@ def rating_average(totals: DataFrame) -> DataFrame:
     )
 
 
-def vote_entries(votes: DataFrame, width: int, order: Sequence[str] = SEQ, taps: Taps | None = None) -> DataFrame:
+def vote_entries(votes: DataFrame, width: Buckets, order: Sequence[str] = SEQ, taps: Taps | None = None) -> DataFrame:
     """Every vote with its title's entry right after it.
 
     Adds rating_sum and vote_count (the title's votes so far), total_votes

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballotbox.operators.ordering import suggest_bucket_width
+from ballotbox.operators.ordering import Buckets, suggest_bucket_width
 from ballotbox.session import new_work_dir
 from ballotbox.sources.archive import read_table
 from ballotbox.sources.ratings import ingest_ratings
@@ -19,7 +19,7 @@ class Decoded:
 
     rows: DataFrame
     quarantine: DataFrame
-    width: int
+    width: Buckets
     work_dir: str
 
 

@@ -12,7 +12,7 @@ from ballotbox.functions import single
 from ballotbox.functions.jsontext import board_message, rating_message
 from ballotbox.operators import history, ranking, totals
 from ballotbox.operators.history import HISTORY_COLUMNS
-from ballotbox.operators.ordering import ordered_scan
+from ballotbox.operators.ordering import Buckets, ordered_scan
 from ballotbox.plans.common import load_ratings, load_votes, write_table
 from ballotbox.plans.shared import EVENTS_MIN_VOTES, event_votes
 from ballotbox.sources.ratings import UPDATE_COLUMNS
@@ -24,11 +24,11 @@ from ballotbox.sources.votes import VOTE_COLUMNS
 class History:
     rows: DataFrame
     emitted: DataFrame
-    width: int
+    width: Buckets
     work_dir: str | None
 
 
-def entries_from_votes(votes: DataFrame, width: int, min_votes: int, order=("seq",), taps=None) -> DataFrame:
+def entries_from_votes(votes: DataFrame, width: Buckets, min_votes: int, order=("seq",), taps=None) -> DataFrame:
     """Per vote: the voted title's new entry, scored, with ``qualifies``."""
     e = totals.vote_entries(votes, width, order, taps)
     e = e.withColumn("rating_average", single.mean_rating(F.col("rating_sum"), F.col("vote_count")))
@@ -38,7 +38,10 @@ def entries_from_votes(votes: DataFrame, width: int, min_votes: int, order=("seq
 def vote_history(spark: SparkSession, data_dir: str, purpose: str, min_votes: int, k: int) -> History:
     d = load_votes(spark, data_dir, purpose)
     entries = entries_from_votes(d.rows.select(*VOTE_COLUMNS), d.width, min_votes)
-    entries = entries.select(F.col("seq").alias("pos"), F.col("seq").alias("board_seq"), *history.FIELDS, "qualifies")
+    # total_votes numbers the votes 1..N in arrival order: a dense position.
+    entries = entries.select(
+        F.col("total_votes").alias("pos"), F.col("seq").alias("board_seq"), *history.FIELDS, "qualifies"
+    )
     rows, emitted = history.boards_at(entries, k)
     return History(rows, emitted, d.width, d.work_dir)
 
@@ -55,9 +58,9 @@ def leaderboard_history(
 ) -> DataFrame:
     """Every board of the ranking stage over the rating-update stream (retractions included)."""
     d = load_ratings(spark, data_dir, "leaderboard-history")
-    stamped = ranking.running_title_count(d.rows.select(*UPDATE_COLUMNS), d.width)
+    stamped = ranking.running_title_count(d.rows.select(*UPDATE_COLUMNS), d.width, with_position=True)
     entries = ranking.with_score(stamped).select(
-        F.col("seq").alias("pos"),
+        "pos",
         F.col("seq").alias("board_seq"),
         *history.FIELDS,
         (F.col("vote_count") > F.lit(min_votes)).alias("qualifies"),
@@ -114,7 +117,7 @@ def board_changes(
 ) -> DataFrame:
     """Titles entering or leaving between consecutive published boards."""
     h = vote_history(spark, data_dir, "board-changes", min_votes, k)
-    return history.board_changes(h.rows, h.emitted, h.width)
+    return history.board_changes(h.rows, h.emitted)
 
 
 def title_board_tenure(
@@ -146,7 +149,7 @@ def write_leaderboard(
     return write_table(leaderboard_messages(h.rows, h.emitted), f"{h.work_dir}/leaderboard_messages")
 
 
-def rating_updates(votes: DataFrame, width: int) -> DataFrame:
+def rating_updates(votes: DataFrame, width: Buckets) -> DataFrame:
     """One rating update per vote: seq, title_id, rating_average, vote_count, total_votes."""
     c = totals.rating_changelog(votes.select(*VOTE_COLUMNS), width)
     return c.select(

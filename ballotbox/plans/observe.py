@@ -43,7 +43,9 @@ def observe_stage(
     written = spark.read.parquet(f"{work}/decoded")
     votes = vote_source.votes_of(written.filter(F.col("outcome") == "vote")).select(*vote_source.VOTE_COLUMNS)
     entries = entries_from_votes(votes, suggest_bucket_width(votes, "seq"), min_votes, taps=taps)
-    entries = entries.select(F.col("seq").alias("pos"), F.col("seq").alias("board_seq"), *history.FIELDS, "qualifies")
+    entries = entries.select(
+        F.col("total_votes").alias("pos"), F.col("seq").alias("board_seq"), *history.FIELDS, "qualifies"
+    )
     rows, emitted = history.boards_at(entries, k)
     emitted = taps.tap("boards", emitted)
     leaderboard_messages(rows, emitted).write.parquet(f"{work}/leaderboard_messages")

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from ballotbox import DEFAULT_MIN_VOTES
 from ballotbox.functions import single
 from ballotbox.operators import ranking
-from ballotbox.operators.ordering import counts_up_to, ordered_scan
+from ballotbox.operators.ordering import Buckets, counts_up_to, ordered_scan
 from ballotbox.plans.common import load_votes
 from ballotbox.sources.votes import VOTE_COLUMNS
 
 
-def partition_local_entries(votes: DataFrame, width: int, partitions: int) -> DataFrame:
+def partition_local_entries(votes: DataFrame, width: Buckets, partitions: int) -> DataFrame:
     """Per vote: its processing partition and the entry with partition-local counters."""
     v = votes.withColumn("processing_partition", F.pmod(F.hash("title_id"), F.lit(partitions)))
     firsts = v.groupBy("processing_partition", "title_id").agg(F.min("seq").alias("seq"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ballotbox import DEFAULT_K, DEFAULT_MIN_VOTES
 from ballotbox.functions import single
 from ballotbox.operators import ranking, totals
+from ballotbox.operators.ordering import Buckets
 from ballotbox.plans.common import load_votes, write_table
 from ballotbox.sources.votes import VOTE_COLUMNS
 
@@ -47,7 +48,7 @@ def rating_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.rating_average(totals.title_totals(d.rows.select(*VOTE_COLUMNS), d.width))
 
 
-def scored_titles(votes: DataFrame, width: int) -> DataFrame:
+def scored_titles(votes: DataFrame, width: Buckets) -> DataFrame:
     """Each title's entry and score as of its own last vote."""
     entries = totals.entries_at_last_vote(votes, width)
     entries = entries.withColumn("rating_average", single.mean_rating(F.col("rating_sum"), F.col("vote_count")))

@@ -159,3 +159,23 @@ def test_vote_decoding_rules(spark):
         14: "bad_rating", 15: "bad_rating", 16: "no_title", 17: "no_title", 18: "malformed",
         19: "null_value", 20: "malformed", 21: "malformed",
     }
+
+
+def test_dense_burst_of_seq_is_split_and_exact(spark):
+    from ballotbox.operators.ordering import suggest_bucket_width
+
+    # Made-up votes: sparse seq values, then a third of all rows packed into a short burst.
+    sparse = [(i * 1000, f"t{i % 7}", 5) for i in range(2000)]
+    burst = [(5_000_000 + i, "hot", 7) for i in range(1000)]
+    votes = read_votes(vote_archive(spark, sparse + burst))
+    buckets = suggest_bucket_width(votes, "seq", rows_per_bucket=100, min_buckets=1)
+    assert buckets.levels
+    from ballotbox.operators.ordering import bucket_of
+
+    sizes = votes.groupBy(bucket_of("seq", buckets).alias("b")).count().collect()
+    assert max(r["count"] for r in sizes) <= 4 * 100
+    got = [r.total_votes for r in totals.running_vote_total(votes, buckets).orderBy("seq").collect()]
+    assert got == list(range(1, 3001))
+    changelog = totals.rating_changelog(votes, buckets).filter("title_id = 'hot'").orderBy("seq").collect()
+    assert [r.vote_count for r in changelog] == list(range(1, 1001))
+    assert changelog[-1].rating_sum == 7000
