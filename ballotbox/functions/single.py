@@ -1,7 +1,7 @@
 """Single-precision arithmetic of the scoring formula.
 
-Every operand and every intermediate result is rounded to FLOAT, as the
-ranking stage of the original service did in Java ``float``. Spark divides
+Every operand and every intermediate result is rounded to FLOAT, so scores
+equal those of a ranking stage computing in 32-bit floats. Spark divides
 and multiplies in double; rounding a double result of two floats back to
 float gives the correctly rounded float result, so casting after each step
 reproduces float arithmetic exactly.

@@ -105,7 +105,7 @@ def boards_at(
     non-negative, arrival order), ``board_seq``, the entry ``FIELDS``,
     ``qualifies`` and optionally ``can_emit``. Positions should be dense
     (1..n) where boards can be emitted, so every block holds the same number
-    of updates however bursty the original ``seq`` values are. Returns
+    of updates however bursty the ``seq`` values are. Returns
     the board rows (``pos``, ``board_seq``, ``rank`` and the entry fields)
     and the emissions (``pos``, ``board_seq``); an emission whose board is
     empty has no rows.

@@ -1,7 +1,7 @@
-"""The original multi-partition behaviour, for parity checks.
+"""Counters kept per processing partition, for parity checks with older deployments.
 
-The original service kept its "global" vote and title counters in per-task
-state, so with several topic partitions each counter only saw the titles
+A deployment that keeps its "global" vote and title counters in per-task
+state, with several topic partitions, has each counter see only the titles
 hashed to its own partition. This query reproduces that: titles are assigned
 to ``partitions`` processing partitions by a hash of the title id, and both
 counters run per partition. Title sums are unaffected, since a title lives in
@@ -43,7 +43,7 @@ def partition_local_entries(votes: DataFrame, width: Buckets, partitions: int) -
 def partition_local_ratings(
     spark: SparkSession, data_dir: str, partitions: int = 8, min_votes: int = DEFAULT_MIN_VOTES
 ) -> DataFrame:
-    """One row per vote, scored as the multi-partition original would have scored it."""
+    """One row per vote, scored with counters local to its processing partition."""
     d = load_votes(spark, data_dir, "partition-local")
     e = partition_local_entries(d.rows.select(*VOTE_COLUMNS), d.width, partitions)
     e = e.withColumn("rating_average", single.mean_rating(F.col("rating_sum"), F.col("vote_count")))

@@ -1,4 +1,4 @@
-"""The original service's own examples, with exact single-precision values."""
+"""Worked examples of both stages, with exact single-precision values and message text."""
 
 from __future__ import annotations
 
@@ -179,3 +179,16 @@ def test_dense_burst_of_seq_is_split_and_exact(spark):
     changelog = totals.rating_changelog(votes, buckets).filter("title_id = 'hot'").orderBy("seq").collect()
     assert [r.vote_count for r in changelog] == list(range(1, 1001))
     assert changelog[-1].rating_sum == 7000
+
+
+def test_zero_popularity_baseline_fails(spark):
+    from pyspark.errors import ArithmeticException
+
+    from ballotbox.functions.single import score
+
+    row = spark.createDataFrame([(5.0, 600, 0, 3)], "ra float, vc long, tv long, tc long")
+    try:
+        row.select(score(F.col("ra"), F.col("vc"), F.col("tv"), F.col("tc"))).collect()
+    except ArithmeticException:
+        return
+    raise AssertionError("a zero baseline must fail instead of scoring Infinity")
