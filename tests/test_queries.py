@@ -184,3 +184,16 @@ def test_rating_audit_rules(spark, data_dir):
       UNION ALL SELECT seq, 'counter_backwards' FROM w WHERE ptv IS NOT NULL AND coalesce(tv,0) <= ptv
     """)
     assert got == set(zip(want.seq, want.issue))
+
+
+def test_approx_top_rated_equals_exact_board_when_all_candidates_are_frequent(spark, data_dir):
+    approx = sketches.approx_top_rated(spark, data_dir)
+    exact = votes.top_rated_current_totals(spark, data_dir)
+    assert _rows(approx).equals(_rows(exact))
+
+
+def test_collect_leaderboard_holds_top_k_in_order(spark, data_dir):
+    board = ratings.collect_leaderboard(spark, data_dir).first()
+    ranked = ratings.top_k(spark, data_dir).orderBy("rank").collect()
+    assert board.size == len(ranked)
+    assert [e.title_id for e in board.entries] == [r.title_id for r in ranked]
