@@ -125,16 +125,36 @@ FROM scored
 """
 
 # Every board after each vote on a qualifying title: a plain inequality join.
-TOP_RATED_HISTORY_SQL = VOTES_CTE + VOTE_ENTRIES_CTE + """
+VOTE_HISTORY_CTE = VOTES_CTE + VOTE_ENTRIES_CTE + """
 , spans AS (
   SELECT *, lead(seq) OVER (PARTITION BY title_id ORDER BY seq) AS next_seq FROM scored
 ), emits AS (SELECT seq AS board_seq FROM scored WHERE vote_count > 500)
-SELECT board_seq, CAST(rank AS INTEGER) AS rank, title_id, score, rating_average, vote_count, total_votes, title_count
-FROM (
-  SELECT e.board_seq, s.*, row_number() OVER (PARTITION BY e.board_seq ORDER BY s.score DESC, s.title_id) AS rank
-  FROM emits e JOIN spans s
-    ON s.seq <= e.board_seq AND (s.next_seq IS NULL OR s.next_seq > e.board_seq) AND s.vote_count > 500
-) WHERE rank <= 10
+, hist AS (
+  SELECT board_seq, CAST(rank AS INTEGER) AS rank, title_id, score, rating_average, vote_count, total_votes,
+         title_count
+  FROM (
+    SELECT e.board_seq, s.*, row_number() OVER (PARTITION BY e.board_seq ORDER BY s.score DESC, s.title_id) AS rank
+    FROM emits e JOIN spans s
+      ON s.seq <= e.board_seq AND (s.next_seq IS NULL OR s.next_seq > e.board_seq) AND s.vote_count > 500
+  ) WHERE rank <= 10
+)
+"""
+
+TOP_RATED_HISTORY_SQL = VOTE_HISTORY_CTE + "SELECT * FROM hist"
+
+TITLE_BOARD_TENURE_SQL = VOTE_HISTORY_CTE + """
+SELECT title_id, CAST(count(*) AS BIGINT) AS boards, CAST(min(rank) AS INTEGER) AS best_rank,
+       min(board_seq) AS first_board_seq, max(board_seq) AS last_board_seq
+FROM hist GROUP BY title_id
+"""
+
+BOARD_CHANGES_SQL = VOTE_HISTORY_CTE + """
+, boards AS (SELECT board_seq, lag(board_seq) OVER (ORDER BY board_seq) AS prev FROM (SELECT DISTINCT board_seq FROM hist))
+, now AS (SELECT board_seq, title_id FROM hist)
+, before AS (SELECT b.board_seq, h.title_id FROM boards b JOIN hist h ON h.board_seq = b.prev)
+SELECT board_seq, title_id, 'enter' AS change FROM (SELECT * FROM now EXCEPT SELECT * FROM before)
+UNION ALL
+SELECT board_seq, title_id, 'exit' AS change FROM (SELECT * FROM before EXCEPT SELECT * FROM now)
 """
 
 TOP_RATED_CURRENT_TOTALS_SQL = VOTES_CTE + """
@@ -337,3 +357,63 @@ MIN_VOTES_FILTER_SQL = UPDATES_CTE + """
 SELECT title_id, score, vote_count FROM scored WHERE vote_count > 500
 QUALIFY row_number() OVER (PARTITION BY title_id ORDER BY seq DESC) = 1
 """
+
+# Snapshot of the vote archive, and its merge into the saved snapshot.
+NEW_TITLE_TOTALS_CTE = """
+, numbered AS (SELECT *, row_number() OVER (ORDER BY seq) AS running FROM votes)
+, new_totals AS (
+  SELECT title_id, sum(rating) AS rs, count(*) AS vc, max(seq) AS last_seq, arg_max(ts, seq) AS last_ts,
+         arg_max(running, seq) AS running
+  FROM numbered GROUP BY title_id
+)
+, base AS (SELECT COALESCE(sum(vote_count), 0) AS s FROM title_state)
+"""
+
+TITLE_VOTE_SNAPSHOT_SQL = VOTES_CTE + NEW_TITLE_TOTALS_CTE + """
+SELECT title_id, CAST(rs AS BIGINT) AS rating_sum, CAST(vc AS BIGINT) AS vote_count,
+       CAST(running AS BIGINT) AS total_votes, last_seq, last_ts
+FROM new_totals
+"""
+
+MERGED_STATE_CTE = NEW_TITLE_TOTALS_CTE + """
+, merged AS (
+  SELECT COALESCE(t.title_id, n.title_id) AS title_id,
+         CAST(COALESCE(t.rating_sum, 0) + COALESCE(n.rs, 0) AS BIGINT) AS rating_sum,
+         CAST(COALESCE(t.vote_count, 0) + COALESCE(n.vc, 0) AS BIGINT) AS vote_count,
+         CAST(CASE WHEN n.title_id IS NULL THEN t.total_votes ELSE base.s + n.running END AS BIGINT) AS total_votes,
+         CASE WHEN n.title_id IS NULL THEN t.last_seq ELSE n.last_seq END AS last_seq,
+         CASE WHEN n.title_id IS NULL THEN t.last_ts ELSE n.last_ts END AS last_ts
+  FROM title_state t FULL OUTER JOIN new_totals n ON t.title_id = n.title_id CROSS JOIN base
+)
+"""
+
+MERGE_TITLE_STATE_SQL = VOTES_CTE + MERGED_STATE_CTE + "SELECT * FROM merged"
+
+RESUME_RATINGS_SQL = VOTES_CTE + """
+, base AS (SELECT COALESCE(sum(vote_count), 0) AS s FROM title_state)
+, c AS (
+  SELECT seq, title_id, sum(rating) OVER w AS rs, count(*) OVER w AS vc, row_number() OVER (ORDER BY seq) AS running
+  FROM votes WINDOW w AS (PARTITION BY title_id ORDER BY seq)
+)
+SELECT c.seq, c.title_id,
+       CAST(COALESCE(t.rating_sum, 0) + c.rs AS BIGINT) AS rating_sum,
+       CAST(COALESCE(t.vote_count, 0) + c.vc AS BIGINT) AS vote_count,
+       CAST(CAST(COALESCE(t.rating_sum, 0) + c.rs AS FLOAT) / CAST(COALESCE(t.vote_count, 0) + c.vc AS FLOAT) AS FLOAT)
+         AS rating_average,
+       CAST(base.s + c.running AS BIGINT) AS total_votes
+FROM c LEFT JOIN title_state t ON t.title_id = c.title_id CROSS JOIN base
+"""
+
+TOP_RATED_RESUMED_SQL = VOTES_CTE + MERGED_STATE_CTE + """
+, tot AS (SELECT sum(vote_count) AS n, count(*) AS t FROM merged)
+, scored AS (
+  SELECT title_id, CAST(CAST(rating_sum AS FLOAT) / CAST(vote_count AS FLOAT) AS FLOAT) AS rating_average,
+         vote_count, CAST(n AS BIGINT) AS total_votes, CAST(t AS BIGINT) AS title_count
+  FROM merged CROSS JOIN tot
+)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, title_id) AS INTEGER) AS rank, title_id, score,
+       rating_average, vote_count, total_votes, title_count
+FROM (SELECT *, CAST(CAST(CAST(vote_count AS FLOAT) / CAST(CAST(total_votes AS FLOAT) / CAST(title_count AS FLOAT)
+             AS FLOAT) AS FLOAT) * rating_average AS FLOAT) AS score FROM scored)
+WHERE vote_count > 500 ORDER BY score DESC, title_id LIMIT 10
+"""

@@ -23,7 +23,11 @@ def normalise(df: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
     out = df[columns].copy()
     for c in columns:
         s = out[c]
-        if pd.api.types.is_float_dtype(s):
+        if isinstance(s.dtype, pd.DatetimeTZDtype):
+            out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
+        elif pd.api.types.is_datetime64_any_dtype(s):
+            out[c] = s.astype("datetime64[us]")
+        elif pd.api.types.is_float_dtype(s):
             out[c] = s.astype(np.float32).astype(np.float64)
         elif pd.api.types.is_bool_dtype(s):
             out[c] = s.astype(object)
