@@ -287,13 +287,17 @@ def counts_up_to(
     return scanned.filter(F.col("_kind") == 1).select(*keys, *order, *payload, *weights.keys())
 
 
-def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+def rank_all(
+    df: DataFrame, order: Sequence[Column], rank_col: str = "rank", rank_type: str = "int"
+) -> DataFrame:
     """Number all rows 1..n in the given order without a single-task window.
 
     The rows are range-partitioned and sorted, then checkpointed so partition
     boundaries are stable. Each partition's row count gives its offset (one
     small row per partition), and a row's rank is its partition offset plus
-    its position inside the partition.
+    its position inside the partition. The range partitioner samples the whole
+    sort key, so a value shared by many rows of the first column is still
+    split on the others.
     """
     from ballotbox.session import ensure_checkpoint_dir
 
@@ -313,6 +317,6 @@ def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") ->
         ).alias("_off"),
     )
     ranked = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        rank_col, (F.col("_off") + F.col("_mid") - F.col("_base") + 1).cast("int")
+        rank_col, (F.col("_off") + F.col("_mid") - F.col("_base") + 1).cast(rank_type)
     )
     return ranked.drop("_part", "_mid", "_base", "_off")

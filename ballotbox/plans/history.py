@@ -12,11 +12,10 @@ from ballotbox.functions import single
 from ballotbox.functions.jsontext import board_message, rating_message
 from ballotbox.operators import history, ranking, totals
 from ballotbox.operators.history import HISTORY_COLUMNS
-from ballotbox.operators.ordering import Buckets, ordered_scan
+from ballotbox.operators.ordering import Buckets
 from ballotbox.plans.common import load_ratings, load_votes, write_table
 from ballotbox.plans.shared import EVENTS_MIN_VOTES, event_votes
 from ballotbox.sources.ratings import UPDATE_COLUMNS
-from ballotbox.sources.shared import EVENT_ORDER
 from ballotbox.sources.votes import VOTE_COLUMNS
 
 
@@ -73,12 +72,11 @@ def leaderboard_history_events(
 ) -> DataFrame:
     """Every board while the events table streams in as votes.
 
-    Events sharing an event id get consecutive positions in their tie order;
-    of boards sharing a board_seq only the last stands.
+    Events sharing an event id get consecutive positions in their tie order
+    (see ``event_votes``); of boards sharing a board_seq only the last stands.
     """
     votes, width = event_votes(spark, data_dir)
-    positioned = ordered_scan(votes, EVENT_ORDER, width, sums={"pos": F.lit(1).cast("long")})
-    positioned = positioned.select("pos", F.col("seq").alias("board_seq"), "title_id", "rating")
+    positioned = votes.select("pos", F.col("seq").alias("board_seq"), "title_id", "rating")
     entries = entries_from_votes(positioned, width, min_votes, order=("pos",))
     entries = entries.select("pos", "board_seq", *history.FIELDS, "qualifies")
     rows, emitted = history.boards_at(entries, k)
