@@ -197,3 +197,10 @@ def test_collect_leaderboard_holds_top_k_in_order(spark, data_dir):
     ranked = ratings.top_k(spark, data_dir).orderBy("rank").collect()
     assert board.size == len(ranked)
     assert [e.title_id for e in board.entries] == [r.title_id for r in ranked]
+
+
+def test_leaderboard_as_of_edges(spark, data_dir):
+    lo, hi = duck(data_dir, "SELECT min(seq) AS lo, max(seq) AS hi FROM vote_messages").iloc[0]
+    assert history.leaderboard_as_of(spark, data_dir, int(lo) - 1).count() == 0
+    above = history.leaderboard_as_of(spark, data_dir, int(hi) + 1)
+    assert _rows(above).equals(_rows(votes.top_rated(spark, data_dir)))
