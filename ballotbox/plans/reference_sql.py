@@ -417,3 +417,52 @@ FROM (SELECT *, CAST(CAST(CAST(vote_count AS FLOAT) / CAST(CAST(total_votes AS F
              AS FLOAT) AS FLOAT) * rating_average AS FLOAT) AS score FROM scored)
 WHERE vote_count > 500 ORDER BY score DESC, title_id LIMIT 10
 """
+
+# Readable archived boards: the inner board text is a JSON array of objects.
+BOARD_ENTRIES_CTE = """
+WITH m AS (
+  SELECT seq, any_value(msg_value) AS v,
+         CASE WHEN json_valid(any_value(msg_value)) THEN any_value(msg_value) END AS j
+  FROM board_messages GROUP BY seq
+), b AS (
+  SELECT seq, j->>'$.top10RatedMoviesSorted' AS t FROM m
+  WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND json_type(j, '$.top10RatedMoviesSorted') = 'VARCHAR'
+), arr AS (
+  SELECT seq, CASE WHEN json_valid(t) THEN t END AS a FROM b
+), lists AS (
+  SELECT seq, json_extract(a, '$[*]') AS items FROM arr
+  WHERE a IS NOT NULL AND json_type(a) = 'ARRAY'
+    AND json_array_length(a) = len(list_filter(json_extract(a, '$[*]'), lambda x: json_type(x) = 'OBJECT'))
+), entries AS (
+  SELECT seq AS board_seq, generate_subscripts(items, 1) AS position, unnest(items) AS item FROM lists
+), typed AS (
+  SELECT board_seq, position, item->>'$.titleId' AS title_id,
+         TRY_CAST(item->>'$.ranking' AS FLOAT) AS score,
+         TRY_CAST(item->>'$.ratingAveragePerTitle' AS FLOAT) AS rating_average,
+         CAST(trunc(TRY_CAST(item->>'$.voteCountPerTitle' AS DECIMAL(38,18))) AS BIGINT) AS vote_count,
+         CAST(trunc(TRY_CAST(item->>'$.voteCountTotal' AS DECIMAL(38,18))) AS BIGINT) AS total_votes,
+         CAST(trunc(TRY_CAST(item->>'$.titleIdCount' AS DECIMAL(38,18))) AS BIGINT) AS title_count
+  FROM entries
+)
+"""
+
+READ_LEADERBOARD_SQL = BOARD_ENTRIES_CTE + """
+, once AS (
+  SELECT * FROM typed
+  QUALIFY row_number() OVER (PARTITION BY board_seq, title_id, score ORDER BY position) = 1
+)
+SELECT board_seq, CAST(rank AS INTEGER) AS rank, title_id, score, rating_average, vote_count, total_votes, title_count
+FROM (SELECT *, row_number() OVER (PARTITION BY board_seq ORDER BY score DESC, title_id) AS rank FROM once)
+WHERE rank <= 10
+"""
+
+LATEST_BOARD_SQL = BOARD_ENTRIES_CTE + """
+, once AS (
+  SELECT * FROM typed
+  QUALIFY row_number() OVER (PARTITION BY board_seq, title_id, score ORDER BY position) = 1
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY board_seq ORDER BY score DESC, title_id) AS rank FROM once
+)
+SELECT board_seq, CAST(rank AS INTEGER) AS rank, title_id, score, rating_average, vote_count, total_votes, title_count
+FROM ranked WHERE rank <= 10 AND board_seq = (SELECT max(seq) FROM lists)
+"""
