@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,22 +80,31 @@ def by_task(dealt: DataFrame, keys: list[str]) -> DataFrame:
     return dealt.repartition(*keys).sortWithinPartitions(*keys)
 
 
-def runs_of(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[pa.Table]:
-    """The runs of rows that agree in the first ``n_keys`` integer columns, over batch borders."""
-    import numpy as np
-
-    open_run: list[pa.RecordBatch] = []
+def whole_runs(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Tables of whole runs of rows that agree in the first ``n_keys`` integer columns, and where each run starts."""
+    kept: list[pa.RecordBatch] = []  # rows of the last run, which may go on in the next batch
     last = None
     for b in batches:
         if not b.num_rows:
             continue
         keys = np.column_stack([b.column(i).to_numpy() for i in range(n_keys)])
-        starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), b.num_rows]
-        for start, stop in zip(starts, starts[1:]):
-            if open_run and not (keys[start] == last).all():
-                yield pa.Table.from_batches(open_run)
-                open_run = []
-            open_run.append(b.slice(start, stop - start))
-            last = keys[start]
-    if open_run:
-        yield pa.Table.from_batches(open_run)
+        starts = (np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist()
+        held = sum(x.num_rows for x in kept)
+        fresh = [] if kept and (keys[0] == last).all() else [held]
+        cut = starts[-1] if starts else 0
+        if kept and (starts or fresh):
+            yield pa.Table.from_batches([*kept, b.slice(0, cut)]), [0, *(x for x in fresh if cut), *(held + x for x in starts[:-1])]
+            kept = []
+        elif starts:
+            yield pa.Table.from_batches([b.slice(0, cut)]), [0, *starts[:-1]]
+        kept.append(b.slice(cut))
+        last = keys[-1]
+    if kept:
+        yield pa.Table.from_batches(kept), [0]
+
+
+def runs_of(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[pa.Table]:
+    """The runs of ``whole_runs`` one by one."""
+    for table, starts in whole_runs(batches, n_keys):
+        for start, stop in zip(starts, [*starts[1:], table.num_rows]):
+            yield table.slice(start, stop - start)
