@@ -21,7 +21,7 @@ from ballotbox.llm.common import numbered_within, slices, written
 
 CAPACITY = 2048
 #: Pieces that one task numbers at a time.
-PIECES_PER_BUCKET = 50_000
+PIECES_PER_BUCKET = 2_000
 
 
 class Places(NamedTuple):
@@ -134,10 +134,11 @@ def pack(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col: s
     often as they occur; an empty table gives no sequence.
     """
     pieces = written(token_pieces(docs, vocabulary, id_col, text_col, capacity, end_id), "pieces")
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # capacity rows at most
-    buckets = 1 + sum(counts.values()) // PIECES_PER_BUCKET
+    lengths = written(pieces.groupBy("length").count(), "piece-lengths")  # capacity rows at most
+    counts = {r["length"]: r["count"] for r in lengths.collect()}
+    parts = 1 + F.floor(F.col("count") / PIECES_PER_BUCKET)
     numbered = numbered_within(
-        pieces.withColumn("bucket", F.pmod(F.xxhash64("id", "piece"), F.lit(buckets))),
+        pieces.join(F.broadcast(lengths), "length").withColumn("bucket", F.pmod(F.xxhash64("id", "piece"), parts)),
         ["length"], ["id", "piece", "ids_crc32"], "bucket", "number",
     )
     table = np.array(plan(counts, capacity) or [(0,) * 5], np.int64)

@@ -10,7 +10,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ballotbox.llm import bin_packing, byte_bpe, exact_dedup
+from ballotbox.llm import (
+    bin_packing, byte_bpe, exact_dedup, license_scan, ngram_join, sharding, toxicity, url_filter, vector_join, web_archive,
+)
+from ballotbox.session import new_work_dir
+
+#: Hosts and paths that are allowed or blocked whatever their names say.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,3 +48,41 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Every document's tokens placed in sequences of at most 2048."""
     vocabulary = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
     return bin_packing.pack(table(spark, data_dir, "documents"), vocabulary)
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its url."""
+    rules = spark.createDataFrame(list(URL_RULES.items()), "rule string, verdict string")
+    return url_filter.judge(table(spark, data_dir, "pages"), rules)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, read the archive back and list its records."""
+    archive = web_archive.write_archive(table(spark, data_dir, "pages"), new_work_dir(spark, "web-archive"))
+    return web_archive.read_records(spark, archive)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a network trained on labelled ones outside the held-out fifth."""
+    docs = table(spark, data_dir, "documents")
+    return toxicity.score_texts(docs, toxicity.fit(docs, table(spark, data_dir, "labels")))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents out to 8 shards of equal row counts, equal texts together."""
+    return sharding.shard_documents(table(spark, data_dir, "documents"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its group of near copies by 5-word shingles and a similarity of 0.8."""
+    return ngram_join.near_copies(table(spark, data_dir, "documents"))
+
+
+def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return license_scan.scan(table(spark, data_dir, "documents"))
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector, its links at a cosine of 0.9 or more and its group."""
+    return vector_join.near_vectors(table(spark, data_dir, "embeddings"))
