@@ -17,6 +17,8 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage: a lost executor costs a re-read, not a recomputation,
     and values that depend on task order (row numbers) are fixed from here on.
+    Totals per key that are joined back to their rows are written first as well:
+    Spark splits a hot key in a join only if both sides are plain shuffles.
     """
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
@@ -68,7 +70,7 @@ def pair_tasks(members: DataFrame, group: str, node: str, size: str, most: int)
     Adds ``first`` and ``second`` (the task's blocks) and ``block`` (the member's).
     """
     totals = members.groupBy(group).agg(F.count("*").alias("_n"), F.ceil(F.sum(size) / most).cast("int").alias("_blocks"))
-    dealt = members.join(totals.where("_n > 1").drop("_n"), group)
+    dealt = members.join(written(totals.where("_n > 1").drop("_n"), "group-sizes"), group)
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64(node), F.greatest("_blocks", F.lit(1))).cast("int"))
     dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.greatest("_blocks", F.lit(1)) - 1)))
     return dealt.withColumns(

@@ -20,7 +20,7 @@ def star(edges: DataFrame, larger: bool) -> DataFrame:
     to one task.
     """
     near = both_ways(edges) if larger else edges
-    least = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
+    least = written(near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root")), "least-neighbours")
     joined = near.join(least, "a")
     moved = joined.where("b > a" if larger else "b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
     if not larger:

@@ -101,7 +101,7 @@ def same_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", b
         blocks.where("pos = 0").select("id", "row", "text_sha256").join(done, "row"), "named-documents")
     groups = rows.groupBy("n_blocks", "name").agg(
         F.min(F.struct("id", "row")).alias("first"), F.count("*").alias("group_size"))
-    return rows.join(groups, ["n_blocks", "name"]).select(
+    return rows.join(written(groups, "text-groups"), ["n_blocks", "name"]).select(
         F.col("id").alias(id_col), F.col("first.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256",
     )

@@ -235,7 +235,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     rare = rare_grams(texts, common, words, percent)
     groups = rare.groupBy("gram").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    members = rare.join(groups.select("gram", "hub"), "gram").select("hub", "node").distinct()
+    members = rare.join(written(groups.select("gram", "hub"), "shared-ngrams"), "gram").select("hub", "node").distinct()
     members = written(members, "ngram-groups")
     sets = set_table(texts, filter_of(members), words).dropDuplicates(["node"])
     full = members.join(sets, "node").withColumn("size", F.length("grams") / 8)
@@ -244,7 +244,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     named = written(own.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "ngram-roots")
     least = named.where("n > 0").groupBy("root").agg(F.min("id").alias("least"))
-    return named.join(least, "root", "left").select(
+    return named.join(written(least, "least-ids"), "root", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id"),
     )

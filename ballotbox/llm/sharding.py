@@ -44,7 +44,7 @@ def propagate(nodes: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> D
         held = nodes.groupBy("link", "shard").count()
         best = held.groupBy("link").agg(
             F.max(F.struct("count", (-F.col("shard")).alias("least"))).alias("most"), F.sum("count").alias("size"))
-        wish = written(nodes.join(best, "link").select("row", "link", "shard", (-F.col("most.least")).alias("to"), "size"), "shard-wishes")
+        wish = written(nodes.join(written(best, "link-shards"), "link").select("row", "link", "shard", (-F.col("most.least")).alias("to"), "size"), "shard-wishes")
         counts = {(r["shard"], r["to"]): r["count"] for r in wish.groupBy("shard", "to").count().collect()}  # shards squared at most
         load: dict[int, int] = {}
         for (a, _), n in counts.items():

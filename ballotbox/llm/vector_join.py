@@ -153,7 +153,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     named = rows.select("id", "row").join(counts, "row", "left").join(roots, "row", "left")
     named = written(named.withColumn("root", F.coalesce("root", "row")), "vector-roots")
     least = named.groupBy("root").agg(F.min("id").alias("component_id"))
-    return named.join(least, "root").select(
+    return named.join(written(least, "least-ids"), "root").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), "component_id",
         F.col("id").eqNullSafe(F.col("component_id")).alias("kept"),
     )
