@@ -8,7 +8,9 @@ least T of the other's inverted lists. Three steps find all such pairs:
    have one of them in common. n-grams that many documents share come last in
    this order, so common passages route nothing.
 2. Sets that share such an n-gram meet in one group, named after the group's
-   smallest set.
+   smallest set. There they first compare parity bitmaps, which take one bit per
+   n-gram and tell surely that two sets differ too much. Whole sets are sent
+   only where a link is still possible.
 3. Within a group, DivideSkip searches the inverted lists: a set's short lists
    are merged and counted, and only sets that could still reach T are looked up
    in its long lists by binary search.
@@ -81,6 +83,35 @@ def needed(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
+def parity_bits(grams: np.ndarray) -> bytes:
+    """For each remainder of the hashes, whether an odd number of them has it.
+
+    There are about as many bits as n-grams, a power of two from 64 to 65,536.
+    Two sets differ in at least as many n-grams as their bitmaps do in bits.
+    """
+    size = 1 << min(16, max(6, len(grams).bit_length()))
+    return np.packbits(np.bincount((grams & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1).tobytes()
+
+
+def may_link(bits: list[bytes], sizes: np.ndarray, side: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """Which sets have a partner whose bitmap allows a link; no real link is ever ruled out."""
+    own = np.array([len(b) for b in bits])
+    across, found = side.min() != side.max(), np.zeros(len(bits), bool)
+    for width in np.unique(own):  # linked sets have bitmaps of equal size or one twice the other, which is then folded
+        rows = np.flatnonzero((own == width) | (own == 2 * width))
+        maps = np.stack([np.bitwise_xor.reduce(np.frombuffer(bits[i], np.uint64).reshape(-1, width // 8)) for i in rows])
+        n = sizes[rows]
+        for part in np.array_split(np.arange(len(rows)), 1 + maps.size * len(rows) // 4_000_000):
+            differ = np.bitwise_count(maps[part, None] ^ maps[None]).sum(axis=2, dtype=np.int64)
+            near = differ * (100 + percent) <= (100 - percent) * (n[part, None] + n)
+            near &= part[:, None] != np.arange(len(rows))
+            if across:
+                near &= side[rows[part], None] != side[rows]
+            found[rows[part]] |= near.any(axis=1)
+            found[rows] |= near.any(axis=0)
+    return found
+
+
 def overlap_search(sets: list[np.ndarray], side: np.ndarray, percent: int = PERCENT) -> list[tuple[int, int]]:
     """Links among ``sets`` that connect all that are linked, at most one per set joined.
 
@@ -130,7 +161,8 @@ def overlap_search(sets: list[np.ndarray], side: np.ndarray, percent: int = PERC
 
 
 def survey(docs: DataFrame, words: int) -> DataFrame:
-    """One row per document (``id``, ``n``, ``node``) and rows of n-grams seen repeatedly (``gram``, ``seen``)."""
+    """One row per document (``id``, ``n``, ``node``, ``bits``) and rows of n-grams seen repeatedly (``gram``, ``seen``)."""
+    columns = ["id", "n", "node", "bits", "gram", "seen"]
 
     def run(batches):
         for whole in batches:
@@ -138,15 +170,14 @@ def survey(docs: DataFrame, words: int) -> DataFrame:
                 sets = list(ngram_sets(b.column(1).to_pylist(), words))
                 grams, seen = np.unique(np.concatenate(sets), return_counts=True)
                 grams, seen = grams[seen > 1].view(np.int64), seen[seen > 1]
-                none = [pa.nulls(b.num_rows, pa.int64())] * 2
-                yield pa.RecordBatch.from_arrays(
-                    [b.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_id(s) for s in sets], pa.int64()), *none],
-                    ["id", "n", "node", "gram", "seen"])
-                none = [pa.nulls(len(grams), t) for t in (b.schema.field(0).type, pa.int64(), pa.int64())]
-                yield pa.RecordBatch.from_arrays([*none, pa.array(grams), pa.array(seen)], ["id", "n", "node", "gram", "seen"])
+                own = [pa.array(x, t) for x, t in (
+                    ([len(s) for s in sets], pa.int64()), ([set_id(s) for s in sets], pa.int64()), ([parity_bits(s) for s in sets], pa.binary()))]
+                yield pa.RecordBatch.from_arrays([b.column(0), *own, *[pa.nulls(b.num_rows, pa.int64())] * 2], columns)
+                none = [pa.nulls(len(grams), t) for t in (b.schema.field(0).type, *(x.type for x in own))]
+                yield pa.RecordBatch.from_arrays([*none, pa.array(grams), pa.array(seen)], columns)
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, n long, node long, gram long, seen long")
+    return docs.mapInArrow(run, f"id {kind}, n long, node long, bits binary, gram long, seen long")
 
 
 def rare_grams(docs: DataFrame, common: np.ndarray, words: int, percent: int) -> DataFrame:
@@ -197,6 +228,19 @@ def filter_of(nodes: DataFrame) -> np.ndarray:
     return wanted
 
 
+def possible_links(tasks: DataFrame, percent: int) -> DataFrame:
+    """The members of each task that may link to another one there, by their bitmaps."""
+    keys = ["hub", "first", "second"]
+
+    def run(batches):
+        for t in runs_of(batches, 3):
+            found = may_link(t.column("bits").to_pylist(), t.column("size").to_numpy(), t.column("block").to_numpy(), percent)
+            yield from t.filter(pa.array(found)).select([*keys, "block", "node"]).to_batches()
+
+    return by_task(tasks.select(*keys, "block", "node", "bits", "size"), keys).mapInArrow(
+        run, "hub long, first int, second int, block int, node long")
+
+
 def search_groups(tasks: DataFrame, percent: int) -> DataFrame:
     """Links (``a``, ``b``) found in each task of (``hub``, ``first``, ``second``)."""
 
@@ -227,7 +271,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     found = written(survey(texts, words), "ngram-survey")
-    own = found.where("node IS NOT NULL").select("id", "n", "node")
+    own = found.where("node IS NOT NULL").select("id", "n", "node", "bits")
     total = own.agg(F.sum("n")).first()[0] or 0
     most = max(COMMON_LEAST, total * COMMON_SHARE)
     common = found.where("gram IS NOT NULL").groupBy("gram").agg(F.sum("seen").alias("seen")).where(F.col("seen") > most)
@@ -236,13 +280,13 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rare = rare_grams(texts, common, words, percent)
     groups = rare.groupBy("gram").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
     members = rare.join(written(groups.select("gram", "hub"), "shared-ngrams"), "gram").select("hub", "node").distinct()
-    members = written(members, "ngram-groups")
-    sets = set_table(texts, filter_of(members), words).dropDuplicates(["node"])
-    full = members.join(sets, "node").withColumn("size", F.length("grams") / 8)
-    tasks = pair_tasks(written(full, "ngram-sets"), "hub", "node", "size", BLOCK_NGRAMS)
-    roots = components(search_groups(tasks, percent)).select(F.col("a").alias("node"), "root")
+    members = written(members.join(own.groupBy("node").agg(F.first("n").alias("size")), "node"), "ngram-groups")
+    tasks = pair_tasks(members, "hub", "node", "size", BLOCK_NGRAMS).join(own.select("node", "bits").dropDuplicates(["node"]), "node")
+    tasks = written(possible_links(tasks, percent), "possible-links")
+    sets = set_table(texts, filter_of(tasks), words).dropDuplicates(["node"])
+    roots = components(search_groups(tasks.join(sets, "node"), percent)).select(F.col("a").alias("node"), "root")
 
-    named = written(own.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "ngram-roots")
+    named = written(own.drop("bits").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "ngram-roots")
     least = named.where("n > 0").groupBy("root").agg(F.min("id").alias("least"))
     return named.join(written(least, "least-ids"), "root", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),

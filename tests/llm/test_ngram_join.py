@@ -82,6 +82,8 @@ def test_search_equals_brute_force():
             across = s.min() != s.max()
             real = [(a, b) for a in range(len(sets)) for b in range(a)
                     if 100 * len({*sets[a]} & {*sets[b]}) >= 80 * len({*sets[a]} | {*sets[b]}) and (s[a] != s[b] or not across)]
+            possible = ngram_join.may_link([ngram_join.parity_bits(x * np.uint64(0x9E3779B97F4A7C15)) for x in sets], np.array([len(x) for x in sets]), s)
+            assert possible[[x for pair in real for x in pair]].all()
             assert groups_of(ngram_join.overlap_search(sets, s), range(len(sets))) == groups_of(real, range(len(sets)))
 
 
