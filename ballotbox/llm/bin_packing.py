@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotbox.llm.byte_bpe import codec
+from ballotbox.llm.byte_bpe import rank_encoder
 from ballotbox.llm.common import numbered_within, slices, written
 
 CAPACITY = 2048
@@ -93,7 +93,7 @@ def plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[Places]:
     return places
 
 
-def token_pieces(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col: str = "text",
+def token_pieces(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
                  capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Tokenise every whole text, add ``end_id``, and cut only what is longer than ``capacity``.
 
@@ -102,12 +102,12 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", tex
     """
 
     def run(batches):
-        own, end = codec(vocabulary), np.array([end_id], "<u4").tobytes()
+        own, end = rank_encoder(ranks), np.array([end_id], "<u4").tobytes()
         for whole in batches:
             for b in slices(whole, "text"):
                 rows = []
-                for at, encoded in enumerate(own.encode_all(b.column(1).to_pylist())):
-                    encoded += end
+                for at, text in enumerate(b.column(1).to_pylist()):
+                    encoded = own.encode_to_numpy(text or "").astype("<u4").tobytes() + end
                     n = len(encoded) // 4
                     start, stop, piece = 0, n % capacity or capacity, 0
                     while start < n:
@@ -124,7 +124,7 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", tex
     return rows.mapInArrow(run, f"id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
-def pack(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col: str = "text",
+def pack(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
          capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` tokens, as few as the method finds.
 
@@ -133,7 +133,7 @@ def pack(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col: s
     empty text is one piece holding ``end_id`` alone. Repeated rows are packed as
     often as they occur; an empty table gives no sequence.
     """
-    pieces = written(token_pieces(docs, vocabulary, id_col, text_col, capacity, end_id), "pieces")
+    pieces = written(token_pieces(docs, ranks, id_col, text_col, capacity, end_id), "pieces")
     lengths = written(pieces.groupBy("length").count(), "piece-lengths")  # capacity rows at most
     counts = {r["length"]: r["count"] for r in lengths.collect()}
     parts = 1 + F.floor(F.col("count") / PIECES_PER_BUCKET)

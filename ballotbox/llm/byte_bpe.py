@@ -10,7 +10,6 @@ from __future__ import annotations
 import base64
 import codecs
 import hashlib
-import json
 import re
 from array import array
 from collections.abc import Iterator
@@ -164,6 +163,15 @@ def codec(content: bytes) -> Codec:
     return Codec(content)
 
 
+@lru_cache(maxsize=2)
+def rank_encoder(ranks: bytes):
+    """The ``tiktoken`` encoder of a rank file: the same ids as ``Codec`` gives, faster, without offsets."""
+    import tiktoken
+
+    table = {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in ranks.splitlines() if x)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+
+
 def encode_texts(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
                  with_offsets: bool = False) -> DataFrame:
     """Token ids of every whole text: ``id_col``, ``ids`` (array of int) and, if asked for, ``offsets``.
@@ -234,8 +242,3 @@ def round_trip_digests(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", te
     return rows.mapInArrow(
         run, f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
     ).withColumnRenamed("id", id_col)
-
-
-def end_token(content: bytes) -> int:
-    """The id of ``<|endoftext|>`` in a JSON vocabulary."""
-    return next(t["id"] for t in json.loads(content)["added_tokens"] if t["content"] == "<|endoftext|>")

@@ -46,8 +46,8 @@ def identical_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's tokens placed in sequences of at most 2048."""
-    vocabulary = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
-    return bin_packing.pack(table(spark, data_dir, "documents"), vocabulary)
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
+    return bin_packing.pack(table(spark, data_dir, "documents"), ranks)
 
 
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The remaining documents' tokens in sequences of at most 2048."""
-    return bin_packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))
+    return bin_packing.pack(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 STAGES = [

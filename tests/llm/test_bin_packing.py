@@ -51,10 +51,11 @@ def test_plan_places_every_piece_in_no_more_sequences_than_best_fit():
 
 def test_pack(spark):
     vocabulary = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     draw = random.Random(6)
-    texts = [None, "", "a", "word " * 100, *(" ".join(draw.choices(["to", "be", "or"], k=draw.randint(0, 50))) for _ in range(80))]
+    texts = [None, "", "a", "<|endoftext|> 漢字 \n\n x", "word " * 100, *(" ".join(draw.choices(["to", "be", "or"], k=draw.randint(0, 50))) for _ in range(80))]
     docs = spark.createDataFrame([(i, t, 9) for i, t in enumerate(texts)], "doc_id long, text string, offset int")
-    got = bin_packing.pack(docs, vocabulary, capacity=32).collect()
+    got = bin_packing.pack(docs, ranks, capacity=32).collect()
     ids = {i: [*ids_of(x), 0] for i, x in enumerate(codec(vocabulary).encode_all(texts))}
     filled, covered = defaultdict(list), defaultdict(int)
     for r in sorted(got, key=lambda r: (r.doc_id, r.piece)):
@@ -72,4 +73,4 @@ def test_pack(spark):
             end += length
         assert end <= 32
     assert len(filled) <= sum(map(len, ids.values())) / 32 * 1.05 + 1
-    assert bin_packing.pack(docs.limit(0), vocabulary).count() == 0
+    assert bin_packing.pack(docs.limit(0), ranks).count() == 0
