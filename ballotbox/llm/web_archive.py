@@ -30,13 +30,15 @@ class Archive(NamedTuple):
 
 def base32_sha1(data: Column) -> Column:
     """The SHA-1 of ``data`` in upper-case base32: every 20 bits (5 hex digits) are 4 characters."""
-    digits = F.sha1(data)
 
-    def four(i: Column) -> Column:
-        bits = F.conv(F.substring(digits, i * 5 + 1, F.lit(5)), 16, 10).cast("int")
-        return F.concat(*[F.substring(F.lit(BASE32), F.shiftright(bits, s).bitwiseAND(31) + 1, F.lit(1)) for s in (15, 10, 5, 0)])
+    def encoded(digits: Column) -> Column:
+        def four(i: Column) -> Column:
+            bits = F.conv(F.substring(digits, i * 5 + 1, F.lit(5)), 16, 10).cast("int")
+            return F.concat(*[F.substring(F.lit(BASE32), F.shiftright(bits, s).bitwiseAND(31) + 1, F.lit(1)) for s in (15, 10, 5, 0)])
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(7)), four), "")
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(7)), four), "")
+
+    return F.transform(F.array(F.sha1(data)), encoded)[0]  # inside an array the digest is worked out once, not per chunk
 
 
 def header(kind: Column, page: Column, url: Column, date: str, digest: Column, length: Column, first: Column) -> Column:
