@@ -119,7 +119,7 @@ def judge(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col:
 
     letters = r"[^\p{L}]+"
     named = urls.select("row", F.explode(F.split("host", letters)).alias("name")).where("name <> ''")
-    split = written(segmented(named, word_counts(pages, html_col)), "url-names")
+    split = written(segmented(named, written(word_counts(pages, html_col), "word-counts")), "url-names")
     tokens = named.join(split, "name").select("row", F.explode("words").alias("word")).select("row", F.concat(F.lit("host:"), "word").alias("token"))
     path = urls.select("row", F.explode(F.split(F.lower("path"), letters)).alias("word")).where("word <> ''")
     tokens = written(tokens.unionByName(path.select("row", F.concat(F.lit("path:"), "word").alias("token"))), "url-tokens")
