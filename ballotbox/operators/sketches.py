@@ -22,8 +22,13 @@ def approx_distinct_titles(votes: DataFrame, relative_error: float = 0.005) -> D
 
 
 def frequent_titles(votes: DataFrame, support: float) -> DataFrame:
-    """Candidate titles that may hold at least ``support`` of the votes (a bounded list)."""
-    support = max(support, 1e-4)
+    """Candidate titles that may hold at least ``support`` of the votes (about 1 / support at most).
+
+    The frequent-items summary takes no support under 1e-4; below that, titles are counted.
+    """
+    if support < 1e-4:
+        least = support * votes.count()
+        return votes.groupBy("title_id").count().where(F.col("title_id").isNotNull() & (F.col("count") >= least)).select("title_id")
     items = votes.select("title_id").stat.freqItems(["title_id"], support)
     return items.select(F.explode("title_id_freqItems").alias("title_id")).filter(F.col("title_id").isNotNull())
 
@@ -38,7 +43,7 @@ def approx_heavy_titles(votes: DataFrame, phi: float = 0.01, eps: float = 0.001)
     """
     n = votes.count()
     candidates = frequent_titles(votes, phi - eps)
-    counted = votes.join(F.broadcast(candidates), "title_id", "left_semi").groupBy("title_id").agg(
+    counted = votes.join(candidates, "title_id", "left_semi").groupBy("title_id").agg(
         F.count(F.lit(1)).alias("votes")
     )
     return counted.filter(F.col("votes") >= F.lit(phi * n))
@@ -59,7 +64,7 @@ def approx_top_rated(
     ).first()
     n, t = int(totals["n"]), max(1, int(totals["t"]))
     candidates = frequent_titles(votes, support)
-    per_title = votes.join(F.broadcast(candidates), "title_id", "left_semi").groupBy("title_id").agg(
+    per_title = votes.join(candidates, "title_id", "left_semi").groupBy("title_id").agg(
         F.sum(F.col("rating").cast("long")).alias("rating_sum"), F.count(F.lit(1)).alias("vote_count")
     )
     entries = per_title.select(

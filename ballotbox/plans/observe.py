@@ -23,8 +23,8 @@ def observe_stage(
     """Run the job (decode, score, publish every board) and report its stage counts.
 
     Metrics: rows, messages, archive_copies, the four rejection reasons,
-    votes, titles, qualifying_updates and boards. All are observed on the
-    plans that produce the outputs, during the two writes the run does anyway.
+    votes, titles, qualifying_updates and boards. All but the last two are observed
+    on the plans that produce the outputs, during the two writes the run does anyway.
     """
     work = new_work_dir(spark, "observe-stage")
     taps = Taps()
@@ -47,8 +47,8 @@ def observe_stage(
         F.col("total_votes").alias("pos"), F.col("seq").alias("board_seq"), *history.FIELDS, "qualifies"
     )
     rows, emitted = history.boards_at(entries, k)
-    emitted = taps.tap("boards", emitted)
     leaderboard_messages(rows, emitted).write.parquet(f"{work}/leaderboard_messages")
+    boards = spark.read.parquet(f"{work}/leaderboard_messages").count()  # from file footers; a tap is lost with an empty branch
 
     m = taps.values()
     rows_n = m["archive"]["rows"]
@@ -61,7 +61,7 @@ def observe_stage(
         ("votes", m["decoded"]["votes"]),
         ("titles", m["titles"]["rows"]),
         # Vote counts only rise, so every board follows exactly one qualifying vote.
-        ("qualifying_updates", m["boards"]["rows"]),
-        ("boards", m["boards"]["rows"]),
+        ("qualifying_updates", boards),
+        ("boards", boards),
     ]
     return spark.createDataFrame([(n, int(v)) for n, v in metrics], "metric string, value bigint")

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ARCHIVE_COLUMNS = ["seq", "kafka_partition", "kafka_offset", "ts", "msg_key", "msg_value"]
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", **STRICT_JSON}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,19 +29,28 @@ def is_malformed(value: Column, parsed: Column) -> Column:
     """True when ``value`` is not one complete JSON object.
 
     ``from_json`` in permissive mode fills the corrupt-record field for cut-off
-    text, arrays and scalars, returns null for blank text, and stops reading
-    after the first object, so trailing text is checked separately.
+    text, arrays and scalars, and returns null for blank text.
     """
-    return parsed.isNull() | parsed["_corrupt"].isNotNull() | ~value.rlike(r"\}\s*$")
+    return parsed.isNull() | parsed["_corrupt"].isNotNull() | ~is_one_json_value(value)
+
+
+def is_one_json_value(text: Column) -> Column:
+    """True when ``text`` is one JSON value and nothing else.
+
+    ``from_json`` stops after the first value. As an element of an array before
+    another one, the text must be complete.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))), F.lit(0)) == 2
 
 
 def to_long(text: Column) -> Column:
     """Read a JSON number or numeric string as BIGINT, truncated toward zero.
 
     Goes through a wide decimal: a direct cast to an integral type rounds or
-    rejects fractional text. Null when the text is not numeric.
+    rejects fractional text. Null when the text is not numeric or the number is
+    out of range.
     """
-    return text.try_cast("decimal(38,18)").cast("long")
+    return text.try_cast("decimal(38,18)").try_cast("long")
 
 
 def compact(archive: DataFrame) -> DataFrame:

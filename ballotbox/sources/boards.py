@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from ballotbox import DEFAULT_K
 from ballotbox.functions import single
-from ballotbox.sources.archive import JSON_OPTIONS, is_malformed, to_long
+from ballotbox.sources.archive import STRICT_JSON, JSON_OPTIONS, is_malformed, is_one_json_value, to_long
 
 BOARD_PAYLOAD = T.StructType(
     [T.StructField("top10RatedMoviesSorted", T.StringType()), T.StructField("_corrupt", T.StringType())]
@@ -44,13 +44,14 @@ def readable_boards(messages: DataFrame) -> DataFrame:
     outer = F.from_json("msg_value", BOARD_PAYLOAD, JSON_OPTIONS)
     m = messages.dropDuplicates(["seq"]).select("seq", "msg_value", outer.alias("_p"))
     text = F.col("_p.top10RatedMoviesSorted")
-    inner = F.from_json(text, T.ArrayType(ENTRY_TEXT))
+    inner = F.from_json(text, T.ArrayType(ENTRY_TEXT), STRICT_JSON)
     m = m.select("seq", "msg_value", "_p", text.alias("_text"), inner.alias("_arr"))
     readable = (
         F.col("msg_value").isNotNull()
         & ~is_malformed(F.col("msg_value"), F.col("_p"))
         & F.col("msg_value").rlike(r'"top10RatedMoviesSorted"\s*:\s*"')
         & F.col("_text").rlike(r"^\s*\[[\s\S]*\]\s*$")
+        & is_one_json_value(F.col("_text"))
         & F.col("_arr").isNotNull()
         & ~F.exists("_arr", lambda e: e.isNull())
     )

@@ -36,11 +36,10 @@ def classify_votes(messages: DataFrame) -> DataFrame:
     parsed = F.from_json("msg_value", VOTE_PAYLOAD, JSON_OPTIONS)
     m = messages.select("seq", "kafka_partition", "kafka_offset", "ts", "msg_value", parsed.alias("_p"))
     rating_text = F.col("_p.rating")
-    rating_number = rating_text.try_cast("decimal(38,18)")
     reason = (
         F.when(F.col("msg_value").isNull(), F.lit("null_value"))
         .when(is_malformed(F.col("msg_value"), F.col("_p")), F.lit("malformed"))
-        .when(rating_text.isNotNull() & rating_number.isNull(), F.lit("bad_rating"))
+        .when(rating_text.isNotNull() & to_long(rating_text).isNull(), F.lit("bad_rating"))
         .when(F.col("_p.titleId").isNull(), F.lit("no_title"))
     )
     return m.select(
