@@ -49,7 +49,7 @@ def numbered_within(df: DataFrame, keys: list[str], order: list[str], bucket: st
     )
 
 
-def slices(batch: pa.RecordBatch, column: str, most: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices whose texts hold about ``most`` bytes, so that memory stays bounded for long texts."""
     start = size = 0
     for i, x in enumerate(batch.column(batch.schema.get_field_index(column))):

@@ -34,9 +34,10 @@ GRAMS = (3, 5)
 #: Labelled documents used for training: at most so many of each label, each of at most so many characters.
 SAMPLE_DOCUMENTS = 1500
 SAMPLE_CHARACTERS = 20_000
-#: Different words whose inputs a worker keeps (about 100 MB).
-KNOWN_WORDS = 300_000
+#: Different words whose inputs a worker keeps (about 50 MB).
+KNOWN_WORDS = 150_000
 WINDOWS_AT_ONCE = 4096
+WORDS_AT_ONCE = 20_000
 
 Params = dict[str, np.ndarray]
 
@@ -167,30 +168,47 @@ def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def train(texts: list[str], labels: list[int], rounds: int = 10, seed: int = 1) -> bytes:
     """Fit the network to labelled documents; the bytes go to ``score_texts``."""
     p, draw = fresh(seed), np.random.default_rng(seed)
-    split = [words_of(t) for t in texts]
-    label = np.array([y for y, w in zip(labels, split) if w], np.float32)
-    split = [w for w in split if w]
-    if not split:
+    known: dict[str, int] = {}
+    parts = [np.array([known.setdefault(w, len(known)) for w in words_of(t)], np.int32) for t in texts]
+    label = np.array([y for y, part in zip(labels, parts) if len(part)], np.float32)
+    if not len(label):
         return pickle.dumps(p)
-    known = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(split)))}
-    word, grams, owner = features(list(known))
-    order = np.argsort(owner, kind="stable")
-    grams, owner = grams[order], owner[order]
-    first = np.searchsorted(owner, np.arange(len(known) + 1))
-    text = np.fromiter((known[w] for w in chain.from_iterable(split)), np.int64)
-    place, doc = windows(np.array([len(w) for w in split]))
-    idx = np.where(place >= 0, text[place], -1)
+    lengths, text = np.array([len(x) for x in parts if len(x)]), np.concatenate(parts)
+    names = list(known)
+    parts = [features(names[at:at + WORDS_AT_ONCE]) for at in range(0, len(names), WORDS_AT_ONCE)]
+    word = np.concatenate([w for w, _, _ in parts])
+    order = [np.argsort(o, kind="stable") for _, _, o in parts]
+    grams = np.concatenate([g[i].astype(np.int32) for (_, g, _), i in zip(parts, order)])
+    first = np.concatenate([[0], np.cumsum(np.concatenate([np.bincount(o, minlength=len(w)) for w, _, o in parts]))])
+    del names, parts, order
+
+    def rows_of(used: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``features`` of the known words ``used``, and nothing for others, so that memory stays small."""
+        count = first[used + 1] - first[used]
+        own = np.repeat(np.arange(len(used)), count)
+        return word[used], grams[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + first[used][own]], own
+
+    def scored() -> np.ndarray:
+        gates: dict[str, list] = {"f": [], "b": []}
+        for at in range(0, len(known), WORDS_AT_ONCE):
+            x = inputs(p, rows_of(np.arange(at, min(at + WORDS_AT_ONCE, len(known)))))
+            for way in "fb":
+                gates[way].append(x @ p[f"in_{way}"] + p[f"bias_{way}"])
+        whole = {way: np.concatenate(g) for way, g in gates.items()}
+        return np.concatenate([read(p, whole, idx[i:i + WINDOWS_AT_ONCE]) for i in range(0, len(idx), WINDOWS_AT_ONCE)])
+
+    place, doc = windows(lengths)
+    idx = np.where(place >= 0, text[place], -1).astype(np.int32)
+    del place, text
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in p.items()}
-    starts = np.searchsorted(doc, np.arange(len(split)))
+    starts = np.searchsorted(doc, np.arange(len(label)))
     toxic, clean = np.flatnonzero(label == 1), np.flatnonzero(label == 0)
     step = 0
     for turn in range(rounds):
         if turn < 2:  # nothing learned yet: any window may be the one
             score = draw.random(len(idx))
         elif turn % 2 == 0:
-            x = inputs(p, (word, grams, owner))
-            gates = {way: x @ p[f"in_{way}"] + p[f"bias_{way}"] for way in "fb"}
-            score = np.concatenate([read(p, gates, idx[i:i + WINDOWS_AT_ONCE]) for i in range(0, len(idx), WINDOWS_AT_ONCE)])
+            score = scored()
         worst = np.lexsort((-score, doc))[starts]
         other = starts + (draw.random(len(starts)) * np.diff([*starts, len(doc)])).astype(int)
         chosen = np.concatenate([np.repeat(worst[toxic], max(1, min(4, len(clean) // max(1, len(toxic))))), worst[clean], other[clean]])
@@ -198,9 +216,8 @@ def train(texts: list[str], labels: list[int], rounds: int = 10, seed: int = 1)
             used, local = np.unique(idx[batch], return_inverse=True)
             local = local.reshape(-1, WINDOW) - (used[0] < 0)
             used = used[used >= 0]
-            count = first[used + 1] - first[used]
-            own = np.repeat(np.arange(len(used)), count)
-            g_rows = grams[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + first[used][own]]
+            _, g_rows, own = rows_of(used)
+            count = np.bincount(own, minlength=len(used))
             x = inputs(p, (word[used], g_rows, own))
             g, d_x = gradients(p, x, local, label[doc[batch]])
             step += 1
@@ -215,10 +232,7 @@ def train(texts: list[str], labels: list[int], rounds: int = 10, seed: int = 1)
                 m[rows] = 0.9 * m[rows] + 0.1 * d
                 v[rows] = 0.999 * v[rows] + 0.001 * d * d
                 p[k][rows] -= rate * m[rows] / (np.sqrt(v[rows]) + 1e-8)
-    x = inputs(p, (word, grams, owner))
-    gates = {way: x @ p[f"in_{way}"] + p[f"bias_{way}"] for way in "fb"}
-    score = np.concatenate([read(p, gates, idx[i:i + WINDOWS_AT_ONCE]) for i in range(0, len(idx), WINDOWS_AT_ONCE)])
-    score = np.maximum.reduceat(score, starts)
+    score = np.maximum.reduceat(scored(), starts)
     if len(toxic) and len(clean):  # put 0.5 halfway between the two kinds
         low, high = np.quantile(score[clean], 0.998), np.quantile(score[toxic], 0.02)
         p["out_bias"] -= np.float32(max(0.0, (low + high) / 2))
@@ -238,8 +252,8 @@ class Scorer:
 
     def learn(self, new: list[str]) -> None:
         more: dict[str, list] = {"f": [], "b": []}
-        for at in range(0, len(new), 20_000):
-            x = inputs(self.p, features(new[at:at + 20_000]))
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            x = inputs(self.p, features(new[at:at + WORDS_AT_ONCE]))
             for way in "fb":
                 more[way].append(x @ self.p[f"in_{way}"] + self.p[f"bias_{way}"])
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
