@@ -4,13 +4,17 @@ Every update u of title t gives t a new entry, valid from u's position until
 t's next update. A board is emitted at u when t's new entry qualifies or its
 previous entry did; it lists the best k qualifying entries valid at u.
 
-Joining every emission with every entry is quadratic. Instead positions are
-cut into blocks of a few updates each:
+Joining every emission with every entry is quadratic. Instead the boards are
+numbered 0, 1, 2, ... and cut into blocks of a few boards each. An entry is on
+offer for a range of boards:
 
-* an entry that starts or ends inside block b is *local* to b (at most two
-  local entries per update, so a block has few);
-* an entry valid over the whole of block b *spans* it; only the best k
-  spanning entries can ever reach a board emitted in b.
+* a block that the range covers in part has the entry as *local*; each board
+  starts and ends at most one entry, so a block has few of them;
+* over a block that the range covers whole, the entry *spans* it; only the best
+  k spanning entries can ever reach a board of that block.
+
+The numbers have no gaps, so blocks hold equally many boards however the
+updates that cause them are spread.
 
 The best k spanning entries per block come from a dyadic cover: an entry
 spanning blocks [lo, hi] is assigned to the O(log n) aligned power-of-two
@@ -26,52 +30,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotbox import DEFAULT_K
-from ballotbox.operators.ordering import Buckets, ordered_scan, suggest_bucket_width
+from ballotbox.operators.ordering import ordered_scan, suggest_bucket_width
 from ballotbox.operators.ranking import board_order
 from ballotbox.session import ensure_checkpoint_dir
 
 FIELDS = ["title_id", "score", "rating_average", "vote_count", "total_votes", "title_count"]
 HISTORY_COLUMNS = ["board_seq", "rank", *FIELDS]
-DEFAULT_BLOCK_UPDATES = 32
+BLOCK_BOARDS = 32
 
 
-def block_plan(entries: DataFrame, block_updates: int = DEFAULT_BLOCK_UPDATES) -> tuple[int, int]:
-    """Block width in position units and the last block number (one small aggregate).
+def numbered_boards(entries: DataFrame) -> DataFrame:
+    """The updates that open a board or have an entry on offer, placed on the line of boards.
 
-    The width is sized on the rows that can emit and qualify: only they start
-    candidate entries and open boards, so only they make a block busy. Entries
-    carried over from earlier state may lie far back without widening blocks.
-    """
-    can_emit = F.col("can_emit") if "can_emit" in entries.columns else F.lit(True)
-    busy = F.col("qualifies") & can_emit
-    stats = entries.agg(
-        F.min(F.when(busy, F.col("pos"))).alias("lo"),
-        F.max(F.when(busy, F.col("pos"))).alias("hi"),
-        F.count(F.when(busy, 1)).alias("n"),
-        F.max("pos").alias("last"),
-    ).first()
-    if stats is None or not stats["n"]:
-        last = 0 if stats is None or stats["last"] is None else int(stats["last"])
-        return max(1, last + 1), 0
-    span = int(stats["hi"]) - int(stats["lo"]) + 1
-    blocks = max(1, -(-int(stats["n"]) // block_updates))
-    width = max(1, -(-span // blocks))
-    return width, max(0, int(stats["last"]) // width)
-
-
-def with_intervals(entries: DataFrame, width: Buckets) -> DataFrame:
-    """Add ``next_pos`` (the title's next update) and ``emits``.
-
-    ``next_pos`` is found before any threshold filter, so an update that takes
-    a title below the threshold still closes its earlier entry (a retraction).
-    Rows with ``can_emit`` false (entries carried over from earlier state)
-    take part as candidates and predecessors but never open a board.
+    ``entries``: one row per update with ``pos`` (unique per title, integral,
+    non-negative, arrival order), ``board_seq``, the entry ``FIELDS``,
+    ``qualifies`` and optionally ``can_emit``: rows with ``can_emit`` false
+    (entries carried over from earlier state) are candidates and predecessors
+    but open no board.
+
+    Adds ``emits``, ``start`` (the first board that can list the entry, which is
+    the row's own board if it opens one) and ``next_start`` (the first board
+    after the title's next update, null if there is none). An update that takes
+    a title below the threshold still ends its earlier entry. The result is
+    checkpointed, as several branches of the plan read it.
     """
-    scanned = ordered_scan(entries, ["pos"], width, keys=["title_id"], lags=["qualifies"], leads=["pos"])
+    ensure_checkpoint_dir(entries.sparkSession)
+    entries = entries.checkpoint(eager=True)
+    width = suggest_bucket_width(entries, "pos")
     emits = F.col("qualifies") | F.coalesce(F.col("prev_qualifies"), F.lit(False))
     if "can_emit" in entries.columns:
         emits = emits & F.col("can_emit")
-    return scanned.withColumn("emits", emits).drop("prev_qualifies")
+    live = (
+        ordered_scan(entries, ["pos"], width, keys=["title_id"], lags=["qualifies"])
+        .withColumn("emits", emits)
+        .filter(F.col("emits") | F.col("qualifies"))
+        .select("pos", "board_seq", *FIELDS, "qualifies", "emits")
+    )
+    counted = ordered_scan(live, ["pos"], width, sums={"start": F.col("emits").cast("long")})
+    placed = counted.withColumn("start", F.col("start") - F.col("emits").cast("long"))
+    return ordered_scan(placed, ["pos"], width, keys=["title_id"], leads=["start"]).checkpoint(eager=True)
 
 
 def dyadic_cover(spanning: DataFrame, levels: int) -> DataFrame:
@@ -96,47 +93,43 @@ def dyadic_cover(spanning: DataFrame, levels: int) -> DataFrame:
     return out.drop("_a", "_c", "lo", "hi")
 
 
-def boards_at(
-    entries: DataFrame, k: int = DEFAULT_K, block_updates: int = DEFAULT_BLOCK_UPDATES
-) -> tuple[DataFrame, DataFrame]:
+def boards_at(entries: DataFrame, k: int = DEFAULT_K, block_boards: int = BLOCK_BOARDS) -> tuple[DataFrame, DataFrame]:
     """Board rows for every emitting update, and the emissions themselves.
 
-    ``entries``: one row per update with ``pos`` (unique per title, integral,
-    non-negative, arrival order), ``board_seq``, the entry ``FIELDS``,
-    ``qualifies`` and optionally ``can_emit``. Positions should be dense
-    (1..n) where boards can be emitted, so every block holds the same number
-    of updates however bursty the ``seq`` values are. Returns
-    the board rows (``pos``, ``board_seq``, ``rank`` and the entry fields)
-    and the emissions (``pos``, ``board_seq``); an emission whose board is
-    empty has no rows.
+    ``entries`` as for ``numbered_boards``. Returns the board rows (``pos``,
+    ``board_seq``, ``rank`` and the entry fields) and the emissions (``pos``,
+    ``board_seq``); an emission whose board is empty has no rows.
     """
-    # The entries feed two sizing aggregates and several branches of the plan;
-    # a reliable checkpoint computes them once and cuts the lineage there.
-    ensure_checkpoint_dir(entries.sparkSession)
-    entries = entries.checkpoint(eager=True)
-    width, last_block = block_plan(entries, block_updates)
-    levels = max(1, int(last_block).bit_length())
-    scanned = with_intervals(entries, suggest_bucket_width(entries, "pos"))
-    blk = lambda c: F.expr(f"`{c}` div {width}")
+    placed = numbered_boards(entries)
+    emitted = placed.filter("emits")
+    return boards_of(placed, emitted, k, block_boards), emitted.select("pos", "board_seq")
 
-    cand = scanned.filter("qualifies").select(
-        "pos", "next_pos", *FIELDS, blk("pos").alias("bs"), blk("next_pos").alias("be")
-    )
-    local = cand.select(
-        "*", F.explode(F.array_distinct(F.filter(F.array("bs", "be"), lambda x: x.isNotNull()))).alias("blk")
-    ).drop("bs", "be")
+
+def boards_of(placed: DataFrame, emitted: DataFrame, k: int = DEFAULT_K, block_boards: int = BLOCK_BOARDS) -> DataFrame:
+    """The boards that the rows ``emitted`` of ``placed`` (see ``numbered_boards``) open, and no others."""
+    last = placed.agg(F.max(F.when(F.col("emits"), F.col("start")))).first()[0] or 0
+    last_block = last // block_boards
+    levels = max(1, last_block.bit_length())
+    block = lambda c: F.expr(f"`{c}` div {block_boards}")
+    cut = lambda c: F.when(F.col(c) % block_boards != 0, block(c))  # the block that the boundary divides, if any
+
+    cand = placed.filter("qualifies AND (next_start IS NULL OR start < next_start)").select("start", "next_start", *FIELDS)
+    parts = F.array_distinct(F.array_compact(F.array(cut("start"), cut("next_start"))))
+    local = cand.select("*", F.explode(parts).alias("blk"))
 
     spanning = cand.select(
-        "*", (F.col("bs") + 1).alias("lo"), F.coalesce(F.col("be") - 1, F.lit(last_block)).alias("hi")
+        "*",
+        F.expr(f"(start + {block_boards - 1}) div {block_boards}").alias("lo"),
+        F.coalesce(block("next_start") - 1, F.lit(last_block)).alias("hi"),
     ).filter(F.col("lo") <= F.col("hi"))
-    nodes = dyadic_cover(spanning.select("pos", "next_pos", *FIELDS, "lo", "hi"), levels)
     node_top = (
-        nodes.withColumn("_r", F.row_number().over(Window.partitionBy("l", "j").orderBy(*board_order())))
+        dyadic_cover(spanning, levels)
+        .withColumn("_r", F.row_number().over(Window.partitionBy("l", "j").orderBy(*board_order())))
         .filter(F.col("_r") <= k)
         .drop("_r")
     )
 
-    emitting = scanned.filter("emits").select("pos", "board_seq", blk("pos").alias("blk"))
+    emitting = emitted.select("pos", "board_seq", F.col("start").alias("board"), block("start").alias("blk"))
     ancestors = (
         emitting.select("blk")
         .distinct()
@@ -147,41 +140,41 @@ def boards_at(
         ancestors.join(node_top, ["l", "j"])
         .withColumn("_r", F.row_number().over(Window.partitionBy("blk").orderBy(*board_order())))
         .filter(F.col("_r") <= k)
-        .select("blk", "pos", "next_pos", *FIELDS)
+        .select("start", "next_start", *FIELDS, "blk")
     )
-    candidates = local.unionByName(span_top).withColumnRenamed("pos", "c_pos")
 
-    pairs = emitting.join(candidates, "blk").filter(
-        (F.col("c_pos") <= F.col("pos")) & (F.col("next_pos").isNull() | (F.col("next_pos") > F.col("pos")))
+    pairs = emitting.join(local.unionByName(span_top), "blk").filter(
+        (F.col("start") <= F.col("board")) & (F.col("next_start").isNull() | (F.col("next_start") > F.col("board")))
     )
-    per_board = Window.partitionBy("blk", "pos").orderBy(*board_order())
+    per_board = Window.partitionBy("blk", "board").orderBy(*board_order())
     ranked = pairs.withColumn("rank", F.row_number().over(per_board).cast("int")).filter(F.col("rank") <= k)
-    return ranked.select("pos", "board_seq", "rank", *FIELDS), emitting.select("pos", "board_seq")
+    return ranked.select("pos", "board_seq", "rank", *FIELDS)
 
 
-def board_changes(board_rows: DataFrame, emitted: DataFrame) -> DataFrame:
-    """Titles entering or leaving from one emitted board to the next.
+def title_rank_changes(board_rows: DataFrame, emitted: DataFrame) -> DataFrame:
+    """Per board and title on it or on the board before: both ranks and the climb between them.
 
-    Each board's rows are re-keyed to the following board and full-outer
-    joined with that board's rows on (board, title): a title only on the new
-    board enters, a title only on the old one exits.
+    Each board's rows are handed on to the following board, where one
+    aggregation brings a title's two ranks together. The first board follows
+    an empty one. ``rank`` is null for a title that has left, ``previous_rank``
+    for one that is new.
     """
-    width = suggest_bucket_width(emitted, "pos")
-    nxt = ordered_scan(emitted.select("pos", "board_seq"), ["pos"], width, leads=["pos", "board_seq"])
-    cur = board_rows.select("pos", "title_id", F.lit(True).alias("_now"))
-    prev = (
-        board_rows.select("pos", "title_id")
-        .join(nxt.select("pos", "next_pos"), "pos")
-        .filter(F.col("next_pos").isNotNull())
-        .select(F.col("next_pos").alias("pos"), "title_id", F.lit(True).alias("_before"))
-    )
-    j = cur.join(prev, ["pos", "title_id"], "full_outer")
-    change = F.when(F.col("_before").isNull(), F.lit("enter")).when(F.col("_now").isNull(), F.lit("exit"))
-    return (
-        j.filter(change.isNotNull())
-        .join(emitted.select("pos", "board_seq"), "pos")
-        .select("board_seq", "title_id", change.alias("change"))
-    )
+    following = ordered_scan(
+        emitted.select("pos", "board_seq"), ["pos"], suggest_bucket_width(emitted, "pos"), leads=["pos", "board_seq"])
+    none = F.lit(None).cast("int")
+    now = board_rows.select("pos", "board_seq", "title_id", "rank", none.alias("previous_rank"))
+    before = board_rows.join(following.drop("board_seq").filter("next_pos IS NOT NULL"), "pos").select(
+        F.col("next_pos").alias("pos"), F.col("next_board_seq").alias("board_seq"), "title_id",
+        none.alias("rank"), F.col("rank").alias("previous_rank"))
+    both = now.unionByName(before).groupBy("pos", "board_seq", "title_id").agg(
+        F.max("rank").alias("rank"), F.max("previous_rank").alias("previous_rank"))
+    return both.select("board_seq", "title_id", "rank", "previous_rank", (F.col("previous_rank") - F.col("rank")).alias("rank_change"))
+
+
+def board_changes(board_rows: DataFrame, emitted: DataFrame) -> DataFrame:
+    """Titles entering or leaving from one emitted board to the next."""
+    change = F.when(F.col("previous_rank").isNull(), F.lit("enter")).when(F.col("rank").isNull(), F.lit("exit"))
+    return title_rank_changes(board_rows, emitted).select("board_seq", "title_id", change.alias("change")).filter("change IS NOT NULL")
 
 
 def title_board_tenure(board_rows: DataFrame) -> DataFrame:

@@ -44,10 +44,13 @@ def rating_changelog(votes: DataFrame, width: Buckets, order: Sequence[str] = SE
     )
 
 
-def title_aggregates(votes: DataFrame, order: Sequence[str] = SEQ, last_of: Sequence[str] = ()) -> DataFrame:
+def title_aggregates(
+    votes: DataFrame, order: Sequence[str] = SEQ, last_of: Sequence[str] = (), within: Sequence[str] = ()
+) -> DataFrame:
     """Per title: rating_sum, vote_count, the first and last order keys (structs ``_first``, ``_last``).
 
-    ``last_of`` columns are taken from the title's last vote.
+    ``last_of`` columns are taken from the title's last vote. With ``within``
+    columns, each of their values has its own totals.
     """
     key = order_value(order)
     aggs = [
@@ -57,7 +60,7 @@ def title_aggregates(votes: DataFrame, order: Sequence[str] = SEQ, last_of: Sequ
         max_key(order).alias("_last"),
     ]
     aggs += [F.max_by(F.col(c), key).alias(c) for c in last_of]
-    return votes.groupBy("title_id").agg(*aggs)
+    return votes.groupBy(*within, "title_id").agg(*aggs)
 
 
 def entries_at_last_vote(
@@ -66,29 +69,31 @@ def entries_at_last_vote(
     order: Sequence[str] = SEQ,
     with_title_count: bool = True,
     last_of: Sequence[str] = (),
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Per title, its entry as of its own last vote.
 
     Columns: title_id, rating_sum, vote_count, total_votes (votes up to and
     including the title's last vote), title_count (titles whose first vote is
     at or before it, when ``with_title_count``), ``_last`` (the last order
-    key) and ``last_of`` columns.
+    key) and ``last_of`` columns. With ``within`` columns (a period, say), all
+    counters start anew for each of their values.
 
     Only the per-title table and the order columns of the votes take part in
     the ordered scan: the last vote of each title is a query point and every
     vote (and every title's first vote) an event counted before it.
     """
     order = list(order)
-    per_title = title_aggregates(votes, order, last_of)
-    events = votes.select(*order, F.lit(1).alias("w_vote"), F.lit(0).alias("w_title"))
+    per_title = title_aggregates(votes, order, last_of, within)
+    events = votes.select(*within, *order, F.lit(1).alias("w_vote"), F.lit(0).alias("w_title"))
     weights = {"total_votes": "w_vote"}
     if with_title_count:
-        firsts = per_title.select("_first.*", F.lit(0).alias("w_vote"), F.lit(1).alias("w_title"))
+        firsts = per_title.select(*within, "_first.*", F.lit(0).alias("w_vote"), F.lit(1).alias("w_title"))
         events = events.unionByName(firsts)
         weights["title_count"] = "w_title"
-    queries = per_title.select("_last.*", "title_id")
-    counted = counts_up_to(events, queries, order, width, weights).select("title_id", *weights)
-    return per_title.drop("_first").join(counted, "title_id")
+    queries = per_title.select(*within, "_last.*", "title_id")
+    counted = counts_up_to(events, queries, order, width, weights, keys=within).select(*within, "title_id", *weights)
+    return per_title.drop("_first").join(counted, [*within, "title_id"])
 
 
 def title_totals(votes: DataFrame, width: Buckets, order: Sequence[str] = SEQ) -> DataFrame:
@@ -120,11 +125,13 @@ def vote_entries(votes: DataFrame, width: Buckets, order: Sequence[str] = SEQ, t
     payload = [c for c in votes.columns if c not in order]
     firsts = votes.groupBy("title_id").agg(min_key(order).alias("_first"))
     firsts = maybe_tap(taps, "titles", firsts)
-    events = votes.select(*order, F.lit(1).alias("w_vote"), F.lit(0).alias("w_title")).unionByName(
-        firsts.select("_first.*", F.lit(0).alias("w_vote"), F.lit(1).alias("w_title"))
-    )
     stamped = counts_up_to(
-        events, votes.select(*order, *payload), order, width, {"total_votes": "w_vote", "title_count": "w_title"}
+        firsts.select("_first.*", F.lit(0).alias("w_vote"), F.lit(1).alias("w_title")),
+        votes.select(*order, *payload),
+        order,
+        width,
+        {"total_votes": "w_vote", "title_count": "w_title"},
+        query_weights={"w_vote": 1},
     )
     return ordered_scan(
         stamped,

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ballotbox.operators.ordering import Buckets, suggest_bucket_width
 from ballotbox.session import new_work_dir
@@ -19,22 +21,32 @@ class Decoded:
 
     rows: DataFrame
     quarantine: DataFrame
-    width: Buckets
     work_dir: str
 
+    @cached_property
+    def width(self) -> Buckets:
+        """Buckets for ``seq``, planned when a query first needs them."""
+        return suggest_bucket_width(self.rows, "seq")
 
-def load_votes(spark: SparkSession, data_dir: str, purpose: str) -> Decoded:
-    """Decode ``vote_messages`` once, writing votes and quarantine under a new work folder."""
+
+def load_votes(spark: SparkSession, data_dir: str, purpose: str, up_to: int | None = None) -> Decoded:
+    """Decode ``vote_messages`` once, writing votes and quarantine under a new work folder.
+
+    With ``up_to``, only messages of that ``seq`` or a smaller one are read.
+    """
     work = new_work_dir(spark, purpose)
-    votes, quarantine = ingest_votes(read_table(spark, data_dir, "vote_messages"), f"{work}/decoded")
-    return Decoded(votes, quarantine, suggest_bucket_width(votes, "seq"), work)
+    messages = read_table(spark, data_dir, "vote_messages")
+    if up_to is not None:
+        messages = messages.filter(F.col("seq") <= F.lit(up_to))
+    votes, quarantine = ingest_votes(messages, f"{work}/decoded")
+    return Decoded(votes, quarantine, work)
 
 
 def load_ratings(spark: SparkSession, data_dir: str, purpose: str) -> Decoded:
     """Decode ``rating_messages`` once, writing updates and quarantine under a new work folder."""
     work = new_work_dir(spark, purpose)
     updates, quarantine = ingest_ratings(read_table(spark, data_dir, "rating_messages"), f"{work}/decoded")
-    return Decoded(updates, quarantine, suggest_bucket_width(updates, "seq"), work)
+    return Decoded(updates, quarantine, work)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

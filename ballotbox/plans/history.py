@@ -13,7 +13,7 @@ from ballotbox.functions.jsontext import board_message, rating_message
 from ballotbox.operators import history, ranking, totals
 from ballotbox.operators.history import HISTORY_COLUMNS
 from ballotbox.operators.ordering import Buckets
-from ballotbox.plans.common import load_ratings, load_votes, write_table
+from ballotbox.plans.common import Decoded, load_ratings, load_votes, write_table
 from ballotbox.plans.shared import EVENTS_MIN_VOTES, event_votes
 from ballotbox.sources.ratings import UPDATE_COLUMNS
 from ballotbox.sources.votes import VOTE_COLUMNS
@@ -23,8 +23,12 @@ from ballotbox.sources.votes import VOTE_COLUMNS
 class History:
     rows: DataFrame
     emitted: DataFrame
-    width: Buckets
-    work_dir: str | None
+    work_dir: str
+
+    def written(self) -> History:
+        """The same boards as tables in the run's folder, for queries that read them more than once."""
+        rows = write_table(self.rows, f"{self.work_dir}/boards")
+        return History(rows, write_table(self.emitted, f"{self.work_dir}/emitted"), self.work_dir)
 
 
 def entries_from_votes(votes: DataFrame, width: Buckets, min_votes: int, order=("seq",), taps=None) -> DataFrame:
@@ -34,15 +38,18 @@ def entries_from_votes(votes: DataFrame, width: Buckets, min_votes: int, order=(
     return ranking.with_score(e).withColumn("qualifies", F.col("vote_count") > F.lit(min_votes))
 
 
-def vote_history(spark: SparkSession, data_dir: str, purpose: str, min_votes: int, k: int) -> History:
-    d = load_votes(spark, data_dir, purpose)
+def positioned_entries(d: Decoded, min_votes: int) -> DataFrame:
+    """The votes' entries as ``operators.history`` takes them; ``total_votes`` numbers them 1..N."""
     entries = entries_from_votes(d.rows.select(*VOTE_COLUMNS), d.width, min_votes)
-    # total_votes numbers the votes 1..N in arrival order: a dense position.
-    entries = entries.select(
+    return entries.select(
         F.col("total_votes").alias("pos"), F.col("seq").alias("board_seq"), *history.FIELDS, "qualifies"
     )
-    rows, emitted = history.boards_at(entries, k)
-    return History(rows, emitted, d.width, d.work_dir)
+
+
+def vote_history(spark: SparkSession, data_dir: str, purpose: str, min_votes: int, k: int) -> History:
+    d = load_votes(spark, data_dir, purpose)
+    rows, emitted = history.boards_at(positioned_entries(d, min_votes), k)
+    return History(rows, emitted, d.work_dir)
 
 
 def top_rated_history(
@@ -104,9 +111,8 @@ def leaderboard_as_of(
 
     if cutoff is None:
         cutoff = default_cutoff(spark, data_dir)
-    d = load_votes(spark, data_dir, "leaderboard-as-of")
-    votes = d.rows.select(*VOTE_COLUMNS).filter(F.col("seq") <= F.lit(cutoff))
-    scored = scored_titles(votes, d.width)
+    d = load_votes(spark, data_dir, "leaderboard-as-of", up_to=cutoff)
+    scored = scored_titles(d.rows.select(*VOTE_COLUMNS), d.width)
     return ranking.top_k(ranking.min_votes_filter(scored, min_votes), k)
 
 
@@ -114,10 +120,18 @@ def board_changes(
     spark: SparkSession, data_dir: str, min_votes: int = DEFAULT_MIN_VOTES, k: int = DEFAULT_K
 ) -> DataFrame:
     """Titles entering or leaving between consecutive published boards."""
-    h = vote_history(spark, data_dir, "board-changes", min_votes, k)
+    h = vote_history(spark, data_dir, "board-changes", min_votes, k).written()
     return history.board_changes(h.rows, h.emitted)
 
 
+def title_rank_changes(
+    spark: SparkSession, data_dir: str, min_votes: int = DEFAULT_MIN_VOTES, k: int = DEFAULT_K
+) -> DataFrame:
+    """How each title's rank moved from one published board to the next, unmoved titles included."""
+    h = vote_history(spark, data_dir, "rank-changes", min_votes, k).written()
+    return history.title_rank_changes(h.rows, h.emitted)
+
+
 def title_board_tenure(
     spark: SparkSession, data_dir: str, min_votes: int = DEFAULT_MIN_VOTES, k: int = DEFAULT_K
 ) -> DataFrame:

@@ -25,11 +25,14 @@ def partition_local_entries(votes: DataFrame, width: Buckets, partitions: int) -
     """Per vote: its processing partition and the entry with partition-local counters."""
     v = votes.withColumn("processing_partition", F.pmod(F.hash("title_id"), F.lit(partitions)))
     firsts = v.groupBy("processing_partition", "title_id").agg(F.min("seq").alias("seq"))
-    events = v.select("processing_partition", "seq", F.lit(1).alias("w_vote"), F.lit(0).alias("w_title")).unionByName(
-        firsts.select("processing_partition", "seq", F.lit(0).alias("w_vote"), F.lit(1).alias("w_title"))
-    )
     stamped = counts_up_to(
-        events, v, ["seq"], width, {"total_votes": "w_vote", "title_count": "w_title"}, keys=["processing_partition"]
+        firsts.select("processing_partition", "seq", F.lit(0).alias("w_vote"), F.lit(1).alias("w_title")),
+        v,
+        ["seq"],
+        width,
+        {"total_votes": "w_vote", "title_count": "w_title"},
+        keys=["processing_partition"],
+        query_weights={"w_vote": 1},
     )
     return ordered_scan(
         stamped,

@@ -97,8 +97,8 @@ def score_changelog(spark: SparkSession, data_dir: str, min_votes: int = DEFAULT
 def current_totals_board(votes: DataFrame, min_votes: int, k: int) -> DataFrame:
     """Top k with every title scored against the same, current totals.
 
-    The two totals are one global aggregate over the per-title table; they are
-    fetched as two numbers and applied as literals, so no row is replicated.
+    The two totals are a scalar subquery over the per-title table, so both
+    share one aggregation of the votes.
     """
     per_title = votes.groupBy("title_id").agg(
         F.sum(F.col("rating").cast("long")).alias("rating_sum"), F.count(F.lit(1)).alias("vote_count")
@@ -108,15 +108,14 @@ def current_totals_board(votes: DataFrame, min_votes: int, k: int) -> DataFrame:
 
 def board_from_totals(per_title: DataFrame, min_votes: int, k: int) -> DataFrame:
     """Score per-title (rating_sum, vote_count) rows with all-title totals and keep the top k."""
-    stats = per_title.agg(F.sum("vote_count").alias("n"), F.count(F.lit(1)).alias("t")).first()
-    n = int(stats["n"] or 0)
-    t = int(stats["t"] or 0)
+    votes, titles = F.sum("vote_count").alias("votes"), F.count(F.lit(1)).alias("titles")
+    totals = per_title.agg(F.struct(votes, titles).alias("totals")).scalar()
     entries = per_title.select(
         "title_id",
         single.mean_rating(F.col("rating_sum"), F.col("vote_count")).alias("rating_average"),
         "vote_count",
-        F.lit(n).cast("long").alias("total_votes"),
-        F.lit(t).cast("long").alias("title_count"),
+        totals["votes"].alias("total_votes"),
+        totals["titles"].alias("title_count"),
     )
     return ranking.top_k(ranking.min_votes_filter(ranking.with_score(entries), min_votes), k)
 

@@ -57,7 +57,7 @@ def classify_ratings(messages: DataFrame) -> DataFrame:
 
 def decoded_ratings(messages: DataFrame) -> DataFrame:
     """Classified rating messages, one row per distinct ``seq``."""
-    return classify_ratings(messages).dropDuplicates(["seq"])
+    return classify_ratings(messages).distinct()
 
 
 def updates_of(decoded: DataFrame) -> DataFrame:

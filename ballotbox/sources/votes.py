@@ -60,7 +60,7 @@ def decoded_messages(messages: DataFrame) -> DataFrame:
     Copies are removed after parsing, on the narrow decoded rows, so the
     de-duplicating shuffle moves a few columns instead of whole messages.
     """
-    return classify_votes(messages).dropDuplicates(["seq"])
+    return classify_votes(messages).distinct()
 
 
 def votes_of(decoded: DataFrame) -> DataFrame:
