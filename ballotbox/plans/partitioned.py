@@ -2,10 +2,10 @@
 
 A deployment that keeps its "global" vote and title counters in per-task
 state, with several topic partitions, has each counter see only the titles
-hashed to its own partition. This query reproduces that: titles are assigned
-to ``partitions`` processing partitions by a hash of the title id, and both
-counters run per partition. Title sums are unaffected, since a title lives in
-one partition.
+of its own partition. This query reproduces that: both counters run per
+partition. A title's partition is the one in which the archive of rating
+updates has it; titles without an update there are dealt out by a hash of
+their id. Title sums are unaffected, since a title lives in one partition.
 """
 
 from __future__ import annotations
@@ -17,13 +17,22 @@ from ballotbox import DEFAULT_MIN_VOTES
 from ballotbox.functions import single
 from ballotbox.operators import ranking
 from ballotbox.operators.ordering import Buckets, counts_up_to, ordered_scan
-from ballotbox.plans.common import load_votes
+from ballotbox.plans.common import load_ratings, load_votes
 from ballotbox.sources.votes import VOTE_COLUMNS
 
 
-def partition_local_entries(votes: DataFrame, width: Buckets, partitions: int) -> DataFrame:
-    """Per vote: its processing partition and the entry with partition-local counters."""
-    v = votes.withColumn("processing_partition", F.pmod(F.hash("title_id"), F.lit(partitions)))
+def partition_local_entries(votes: DataFrame, width: Buckets, partitions: int, known: DataFrame | None = None) -> DataFrame:
+    """Per vote: its processing partition and the entry with partition-local counters.
+
+    ``known`` gives the ``processing_partition`` of a ``title_id``, one row for
+    each; other titles go to one of ``partitions`` by hash.
+    """
+    hashed = F.pmod(F.hash("title_id"), F.lit(partitions))
+    if known is None:
+        v = votes.withColumn("processing_partition", hashed)
+    else:
+        v = votes.join(known.select("title_id", "processing_partition"), "title_id", "left").withColumn(
+            "processing_partition", F.coalesce("processing_partition", hashed))
     firsts = v.groupBy("processing_partition", "title_id").agg(F.min("seq").alias("seq"))
     stamped = counts_up_to(
         firsts.select("processing_partition", "seq", F.lit(0).alias("w_vote"), F.lit(1).alias("w_title")),
@@ -48,7 +57,9 @@ def partition_local_ratings(
 ) -> DataFrame:
     """One row per vote, scored with counters local to its processing partition."""
     d = load_votes(spark, data_dir, "partition-local")
-    e = partition_local_entries(d.rows.select(*VOTE_COLUMNS), d.width, partitions)
+    updates = load_ratings(spark, data_dir, "partition-local-titles").rows
+    known = updates.groupBy("title_id").agg(F.min_by("kafka_partition", "seq").alias("processing_partition"))
+    e = partition_local_entries(d.rows.select(*VOTE_COLUMNS), d.width, partitions, known)
     e = e.withColumn("rating_average", single.mean_rating(F.col("rating_sum"), F.col("vote_count")))
     scored = ranking.with_score(e)
     return scored.select(

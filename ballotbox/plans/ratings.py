@@ -79,3 +79,22 @@ def threshold_crossings(spark: SparkSession, data_dir: str, min_votes: int = DEF
 def rating_stream_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     d = load_ratings(spark, data_dir, "rating-audit")
     return audit.rating_stream_audit(d.rows, d.width)
+
+
+def top_rated_across_partitions(
+    spark: SparkSession, data_dir: str, min_votes: int = DEFAULT_MIN_VOTES, k: int = DEFAULT_K
+) -> DataFrame:
+    """One board from partitions whose senders each counted only their own partition's votes.
+
+    All titles are scored with the same totals: the partitions' last vote
+    totals added up, and the number of distinct titles over all partitions.
+    """
+    d = load_ratings(spark, data_dir, "across-partitions")
+    latest = ranking.latest_ratings(d.rows.select(*UPDATE_COLUMNS))
+    per_partition = d.rows.groupBy("kafka_partition").agg(F.max("total_votes").alias("n"))
+    entries = latest.select(
+        "title_id", "rating_average", "vote_count",
+        per_partition.agg(F.sum("n")).scalar().alias("total_votes"),
+        latest.agg(F.count(F.lit(1))).scalar().alias("title_count"),
+    )
+    return ranking.top_k(ranking.with_score(ranking.min_votes_filter(entries, min_votes)), k)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotbox import DEFAULT_K, DEFAULT_MIN_VOTES
@@ -126,3 +126,25 @@ def top_rated_current_totals(
     """Top k scored with today's totals for every title (the plain reading of the formula)."""
     d = load_votes(spark, data_dir, "top-rated-current")
     return current_totals_board(d.rows.select(*VOTE_COLUMNS), min_votes, k)
+
+
+def week_of(ts: Column) -> Column:
+    """The Monday (UTC) of the week that holds ``ts``, whatever the session's time zone."""
+    week, monday = 7 * 86_400_000_000, 4 * 86_400_000_000  # 1970-01-05 was a Monday
+    since = F.unix_micros(ts) - monday
+    weeks = ((since - F.pmod(since, F.lit(week))) / week).cast("int")
+    return F.date_add(F.to_date(F.lit("1970-01-05")), weeks * 7)
+
+
+def weekly_top_rated(
+    spark: SparkSession, data_dir: str, min_votes: int = DEFAULT_MIN_VOTES, k: int = DEFAULT_K
+) -> DataFrame:
+    """``top_rated`` for each calendar week, from the votes cast in that week alone."""
+    d = load_votes(spark, data_dir, "weekly-top-rated")
+    votes = d.rows.select(*VOTE_COLUMNS, week_of(F.col("ts")).alias("week_start"))
+    entries = totals.entries_at_last_vote(votes, d.width, within=["week_start"])
+    entries = ranking.min_votes_filter(entries, min_votes).withColumn(
+        "rating_average", single.mean_rating(F.col("rating_sum"), F.col("vote_count")))
+    per_week = Window.partitionBy("week_start").orderBy(*ranking.board_order())
+    ranked = ranking.with_score(entries).withColumn("rank", F.row_number().over(per_week).cast("int"))
+    return ranked.filter(F.col("rank") <= k).select("week_start", *ranking.RANKED_COLUMNS)
