@@ -53,3 +53,18 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def add_missing(messages: DataFrame, location: str) -> DataFrame:
+    """Add to the message folder ``location`` what it lacks, by ``seq``, and return the whole folder.
+
+    A rerun adds nothing, and one after a failure adds only the rest. Nothing
+    is replaced or removed.
+    """
+    spark = messages.sparkSession
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        there = spark.read.schema(messages.schema).parquet(location).select("seq")
+        messages = messages.join(there, "seq", "left_anti").select(*messages.columns)
+    messages.write.mode("append").parquet(location)
+    return spark.read.schema(messages.schema).parquet(location)

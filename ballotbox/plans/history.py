@@ -13,7 +13,7 @@ from ballotbox.functions.jsontext import board_message, rating_message
 from ballotbox.operators import history, ranking, totals
 from ballotbox.operators.history import HISTORY_COLUMNS
 from ballotbox.operators.ordering import Buckets
-from ballotbox.plans.common import Decoded, load_ratings, load_votes, write_table
+from ballotbox.plans.common import Decoded, add_missing, load_ratings, load_votes, write_table
 from ballotbox.plans.shared import EVENTS_MIN_VOTES, event_votes
 from ballotbox.sources.ratings import UPDATE_COLUMNS
 from ballotbox.sources.votes import VOTE_COLUMNS
@@ -154,11 +154,18 @@ def leaderboard_messages(rows: DataFrame, emitted: DataFrame) -> DataFrame:
 
 
 def write_leaderboard(
-    spark: SparkSession, data_dir: str, min_votes: int = DEFAULT_MIN_VOTES, k: int = DEFAULT_K
+    spark: SparkSession,
+    data_dir: str,
+    min_votes: int = DEFAULT_MIN_VOTES,
+    k: int = DEFAULT_K,
+    location: str | None = None,
 ) -> DataFrame:
-    """Publish every board as a leaderboard-topic message, written to a folder."""
+    """Publish every board as a leaderboard-topic message to the folder ``location`` (by default one of this run).
+
+    A rerun with the same location leaves one set of messages.
+    """
     h = vote_history(spark, data_dir, "write-leaderboard", min_votes, k)
-    return write_table(leaderboard_messages(h.rows, h.emitted), f"{h.work_dir}/leaderboard_messages")
+    return add_missing(leaderboard_messages(h.rows, h.emitted), location or f"{h.work_dir}/leaderboard_messages")
 
 
 def rating_updates(votes: DataFrame, width: Buckets) -> DataFrame:
@@ -183,10 +190,13 @@ def rating_update_messages(updates: DataFrame) -> DataFrame:
     )
 
 
-def write_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every rating update as a rating-topic message keyed by title, written to a folder."""
+def write_ratings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Publish every rating update as a message keyed by title to the folder ``location`` (by default one of this run).
+
+    A rerun with the same location leaves one set of messages.
+    """
     d = load_votes(spark, data_dir, "write-ratings")
     messages = rating_update_messages(rating_updates(d.rows, d.width))
-    return write_table(messages, f"{d.work_dir}/rating_messages")
+    return add_missing(messages, location or f"{d.work_dir}/rating_messages")
 
 

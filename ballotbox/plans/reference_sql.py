@@ -157,6 +157,38 @@ UNION ALL
 SELECT board_seq, title_id, 'exit' AS change FROM (SELECT * FROM before EXCEPT SELECT * FROM now)
 """
 
+TITLE_RANK_CHANGES_SQL = VOTE_HISTORY_CTE + """
+, boards AS (SELECT board_seq, lag(board_seq) OVER (ORDER BY board_seq) AS prev FROM (SELECT DISTINCT board_seq FROM hist))
+, before AS (SELECT b.board_seq, h.title_id, h.rank FROM boards b JOIN hist h ON h.board_seq = b.prev)
+SELECT board_seq, title_id, n.rank, b.rank AS previous_rank, b.rank - n.rank AS rank_change
+FROM hist n FULL JOIN before b USING (board_seq, title_id)
+"""
+
+WEEKLY_TOP_RATED_SQL = VOTES_CTE + """
+, dated AS (
+  SELECT *, CAST(date_trunc('week', ts AT TIME ZONE 'UTC') AS DATE) AS week_start FROM votes
+), numbered AS (
+  SELECT week_start, seq, row_number() OVER (PARTITION BY week_start ORDER BY seq) AS total_votes FROM dated
+), titles AS (
+  SELECT week_start, title_id, min(seq) AS first_seq, max(seq) AS last_seq, sum(rating) AS rating_sum,
+         count(*) AS vote_count
+  FROM dated GROUP BY week_start, title_id
+), entries AS (
+  SELECT t.week_start, t.title_id, CAST(CAST(t.rating_sum AS FLOAT) / CAST(t.vote_count AS FLOAT) AS FLOAT) AS rating_average,
+         CAST(t.vote_count AS BIGINT) AS vote_count, CAST(n.total_votes AS BIGINT) AS total_votes,
+         CAST((SELECT count(*) FROM titles o WHERE o.week_start = t.week_start AND o.first_seq <= t.last_seq) AS BIGINT)
+           AS title_count
+  FROM titles t JOIN numbered n ON n.seq = t.last_seq
+), scored AS (
+  SELECT *, CAST(CAST(CAST(vote_count AS FLOAT) / CAST(CAST(total_votes AS FLOAT) / CAST(title_count AS FLOAT) AS FLOAT)
+              AS FLOAT) * rating_average AS FLOAT) AS score
+  FROM entries WHERE vote_count > 500
+)
+SELECT week_start, CAST(row_number() OVER (PARTITION BY week_start ORDER BY score DESC, title_id) AS INTEGER) AS rank,
+       title_id, score, rating_average, vote_count, total_votes, title_count
+FROM scored QUALIFY rank <= 10
+"""
+
 TOP_RATED_CURRENT_TOTALS_SQL = VOTES_CTE + """
 , per AS (SELECT title_id, sum(rating) AS rs, count(*) AS vc FROM votes GROUP BY title_id)
 , tot AS (SELECT sum(vc) AS n, count(*) AS t FROM per)
@@ -303,6 +335,22 @@ SELECT CAST(row_number() OVER (ORDER BY score DESC, title_id) AS INTEGER) AS ran
 FROM latest WHERE vote_count > 500 ORDER BY score DESC, title_id LIMIT 10
 """
 
+TOP_RATED_ACROSS_PARTITIONS_SQL = UPDATES_CTE + """
+, latest AS (SELECT * FROM updates QUALIFY row_number() OVER (PARTITION BY title_id ORDER BY seq DESC) = 1)
+, totals AS (
+  SELECT CAST(sum(n) AS BIGINT) AS total_votes, (SELECT count(*) FROM latest) AS title_count
+  FROM (SELECT max(total_votes) AS n FROM updates GROUP BY kafka_partition)
+), common AS (
+  SELECT title_id, rating_average, vote_count, t.total_votes, t.title_count,
+         CAST(CAST(CAST(vote_count AS FLOAT) / CAST(CAST(t.total_votes AS FLOAT) / CAST(t.title_count AS FLOAT) AS FLOAT)
+              AS FLOAT) * rating_average AS FLOAT) AS score
+  FROM latest, totals t WHERE vote_count > 500
+)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, title_id) AS INTEGER) AS rank, title_id, score,
+       rating_average, vote_count, total_votes, title_count
+FROM common ORDER BY score DESC, title_id LIMIT 10
+"""
+
 THRESHOLD_CROSSINGS_SQL = UPDATES_CTE + """
 SELECT seq, title_id, CASE WHEN now THEN 'qualify' ELSE 'retract' END AS event, vote_count
 FROM (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -27,6 +29,8 @@ def normalise(df: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
         elif pd.api.types.is_datetime64_any_dtype(s):
             out[c] = s.astype("datetime64[us]")
+        elif s.dtype == object and s.map(type).eq(date).any():
+            out[c] = pd.to_datetime(s).astype("datetime64[us]")
         elif pd.api.types.is_float_dtype(s):
             out[c] = s.astype(np.float32).astype(np.float64)
         elif pd.api.types.is_bool_dtype(s):
