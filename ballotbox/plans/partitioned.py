@@ -53,12 +53,19 @@ def partition_local_entries(votes: DataFrame, width: Buckets, partitions: int, k
 
 
 def partition_local_ratings(
-    spark: SparkSession, data_dir: str, partitions: int = 8, min_votes: int = DEFAULT_MIN_VOTES
+    spark: SparkSession, data_dir: str, partitions: int | None = None, min_votes: int = DEFAULT_MIN_VOTES
 ) -> DataFrame:
-    """One row per vote, scored with counters local to its processing partition."""
+    """One row per vote, scored with counters local to its processing partition.
+
+    With ``partitions``, titles are dealt out to so many by hash instead of as
+    in the archive of rating updates.
+    """
     d = load_votes(spark, data_dir, "partition-local")
-    updates = load_ratings(spark, data_dir, "partition-local-titles").rows
-    known = updates.groupBy("title_id").agg(F.min_by("kafka_partition", "seq").alias("processing_partition"))
+    known = None
+    if partitions is None:
+        updates = load_ratings(spark, data_dir, "partition-local-titles").rows
+        known = updates.groupBy("title_id").agg(F.min_by("kafka_partition", "seq").alias("processing_partition"))
+        partitions = (known.agg(F.max("processing_partition")).first()[0] or 0) + 1
     e = partition_local_entries(d.rows.select(*VOTE_COLUMNS), d.width, partitions, known)
     e = e.withColumn("rating_average", single.mean_rating(F.col("rating_sum"), F.col("vote_count")))
     scored = ranking.with_score(e)

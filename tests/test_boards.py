@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballotbox.operators import history as boards_over_time
+from ballotbox.operators.ordering import Buckets
 from ballotbox.plans import archived_boards, history, streams, votes
+from ballotbox.plans.partitioned import partition_local_entries
 from ballotbox.sources.archive import read_table
 from ballotbox.streaming import jobs
 from ballotbox.streaming.versions import committed_versions
@@ -95,3 +97,11 @@ def test_a_job_publishes_through_the_given_function_and_keeps_two_states(spark,
     assert {t for t, _, _ in sent} == {"rating_topic"} and sum(n for _, _, n in sent) == votes.read_votes(spark, data_dir).count()
     batches = [b for _, b, _ in sent]
     assert committed_versions(spark, out.path("title_state")) == batches[-2:]
+
+
+def test_counters_of_several_partitions_equal_a_count_by_hand(spark):
+    rows = [(1, "a", 5), (2, "b", 7), (3, "a", 6), (4, "c", 8), (5, "b", 9), (6, "c", 2)]
+    known = spark.createDataFrame([("a", 0), ("b", 1), ("c", 0)], "title_id string, processing_partition int")
+    got = partition_local_entries(spark.createDataFrame(rows, "seq long, title_id string, rating long"), Buckets(0, 2), 1, known)
+    assert {r.seq: (r.processing_partition, r.total_votes, r.title_count, r.vote_count) for r in got.collect()} == {
+        1: (0, 1, 1, 1), 2: (1, 1, 1, 1), 3: (0, 2, 1, 2), 4: (0, 3, 2, 1), 5: (1, 2, 1, 2), 6: (0, 4, 2, 2)}
