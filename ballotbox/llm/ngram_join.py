@@ -11,9 +11,10 @@ least T of the other's inverted lists. Three steps find all such pairs:
    smallest set. There they first compare parity bitmaps, which take one bit per
    n-gram and tell surely that two sets differ too much. Whole sets are sent
    only where a link is still possible.
-3. Within a group, DivideSkip searches the inverted lists: a set's short lists
-   are merged and counted, and only sets that could still reach T are looked up
-   in its long lists by binary search.
+3. Within a group, DivideSkip searches the inverted lists: a heap merges a set's
+   short lists, which counts every other set in turn, and only sets that could
+   still reach T are looked up in its long lists by binary search. The merge ends
+   early once the set is connected to all that it could link to.
 
 Groups are cut into blocks by volume, and a task reports links only between sets
 it has not connected yet, so thousands of near copies give thousands of links,
@@ -23,7 +24,8 @@ not millions.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from heapq import merge
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +46,7 @@ COMMON_LEAST = 100
 #: Bits of the filter that spares building sets which no other set can match.
 FILTER_BITS = 1 << 25
 #: How much dearer a step in a long list is than a binary search's step; sets the number of long lists.
-LONG_LIST_COST = 0.05
+LONG_LIST_COST = 0.01
 
 
 def ngram_sets(texts: list[bytes | None], words: int = WORDS) -> Iterator[np.ndarray]:
@@ -128,35 +130,37 @@ def overlap_search(sets: list[np.ndarray], side: np.ndarray, percent: int = PERC
     _, gram = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
     n = np.int64(len(sets))
     entries = np.sort(gram * n + owner)  # all inverted lists, one after the other, each in order of set
-    lists = np.searchsorted(entries, np.arange(gram.max() + 2) * n)
-    length = np.diff(lists)
+    owners = memoryview(entries % n)
+    length = np.bincount(gram)
     start = np.concatenate([[0], np.cumsum(sizes)])
     smallest = np.searchsorted(sizes * 100, sizes * percent)  # smaller sets can't link
     joined, found = np.arange(len(sets)), []
     for x in range(1, len(sets)):
-        if smallest[x] >= x:
+        partners = np.arange(smallest[x], x)
+        if across:
+            partners = partners[side[partners] != side[x]]
+        if not len(partners):
             continue
         own = gram[start[x]:start[x + 1]]
         own = own[np.argsort(length[own], kind="stable")]
         least = needed(int(sizes[x]), percent)
         n_long = min(least - 1, int(least / (LONG_LIST_COST * np.log2(length[own[-1]] + 1) + 1)))
-        short, long = own[:len(own) - n_long], own[len(own) - n_long:]
-        runs = length[short]
-        at = np.repeat(lists[short] - np.concatenate([[0], np.cumsum(runs)[:-1]]), runs) + np.arange(runs.sum())
-        counts = np.bincount(entries[at] % n, minlength=len(sets))[:x]
-        near = np.flatnonzero(counts >= least - n_long)
-        near = near[(near >= smallest[x]) & (joined[near] != joined[x])]
-        if across:
-            near = near[side[near] != side[x]]
-        if not len(near):
-            continue
-        probe = (long[:, None] * n + near).ravel()
-        hit = entries[np.minimum(np.searchsorted(entries, probe), len(entries) - 1)] == probe
-        common = counts[near] + hit.reshape(len(long), len(near)).sum(axis=0)
-        near = near[100 * common >= percent * (sizes[x] + sizes[near] - common)]
-        groups, first = np.unique(joined[near], return_index=True)
-        found += [(int(order[x]), int(order[y])) for y in near[first]]
-        joined[np.isin(joined, groups)] = joined[x]
+        short, long = own[:len(own) - n_long] * n, own[len(own) - n_long:] * n
+        first, end = np.searchsorted(entries, short + partners[0]), np.searchsorted(entries, short + x)
+        some = first < end
+        for y, places in groupby(merge(*(owners[i:j] for i, j in zip(first[some], end[some])))):
+            if joined[y] == joined[x] or across and side[y] == side[x]:
+                continue
+            common = sum(1 for _ in places)
+            if common + n_long < least:
+                continue
+            at = np.minimum(np.searchsorted(entries, long + y), len(entries) - 1)
+            common += np.count_nonzero(entries[at] == long + y)
+            if 100 * common >= percent * (sizes[x] + sizes[y] - common):
+                found.append((int(order[x]), int(order[y])))
+                joined[joined == joined[y]] = joined[x]
+                if (joined[partners] == joined[x]).all():
+                    break
     return found
 
 
