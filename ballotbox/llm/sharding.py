@@ -1,10 +1,11 @@
 """Balanced shards by label propagation.
 
-Documents that share a link value belong together. In each round every linked
-document looks at where its neighbours are and wants to move to the shard that
-holds most of them. Moves between two shards are granted up to a quota: as many
-as come the other way, and what room is left under the capacity. At the end the
-surplus of full shards, unlinked documents first, fills the others exactly.
+Documents that share a link value belong together. Every linked document wants
+to move to the shard that holds most of its neighbours. As neighbours are all
+that share the value, they agree on it at once, and links move as a whole. Quotas
+by link size say how many links each shard takes: no more than its even share of
+all rows. Links it has no room for go to another shard that has. Unlinked
+documents fill the places left, so shards are exactly even.
 """
 
 from __future__ import annotations
@@ -15,99 +16,93 @@ from pyspark.sql import functions as F
 from ballotbox.llm.common import numbered_within, written
 
 SHARDS = 8
-ROUNDS = 4
-#: How far a shard may grow over its even share while documents still move.
-SLACK = 0.05
 #: Rows that one task numbers at a time.
 ROWS_PER_BUCKET = 2_000
 
 
-def quotas(load: dict[int, int], wishes: dict[tuple[int, int], int], capacity: float) -> dict[tuple[int, int], float]:
-    """The share of the wished moves between each two shards that is granted."""
-    wanted: dict[int, int] = {}
-    for (_, to), n in wishes.items():
-        wanted[to] = wanted.get(to, 0) + n
-    room = {to: max(0.0, capacity - load.get(to, 0)) / n for to, n in wanted.items()}
-    return {(a, b): min(1.0, wishes.get((b, a), 0) / n + room[b]) for (a, b), n in wishes.items()}
+def quotas(wishes: dict[tuple[int, int], int], share: list[int], own: bool = True) -> list[tuple[int, int, int, int, int]]:
+    """Which links stay whole, and where: (``wish``, ``size``, ``start``, ``end``, ``home``).
 
-
-def propagate(nodes: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
-    """Shard labels (``row``, ``shard``) of linked nodes after some rounds.
-
-    ``nodes`` has ``row``, ``link`` and ``shard`` (where it starts) and holds only
-    nodes that share their link. Neighbours are counted per link and shard, so a
-    link of any size costs one row per shard, never a pair.
+    ``wishes`` counts the links by the shard they wish for and their size; those
+    numbered from ``start`` to before ``end`` go to ``home``. Larger links choose
+    first. They get their wish if there is room (and ``own`` is set), otherwise
+    the fullest shard that can hold them. Room for links larger than any shard is
+    set aside from the last shard on.
+    """
+    room = list(share)
+    huge = sum(size * n for (_, size), n in wishes.items() if size > max(share))
+    for s in reversed(range(len(room))):
+        aside = min(huge, room[s])
+        room[s], huge = room[s] - aside, huge - aside
+    granted = []
+    for (wish, size), n in sorted(wishes.items(), key=lambda x: (-x[0][1], x[0][0])):
+        start = 0
+        for s in sorted(range(len(room)), key=lambda s: (not own or s != wish, room[s])):
+            if (taken := min(n - start, room[s] // size)) > 0:
+                granted.append((wish, size, start, start + taken, s))
+                start, room[s] = start + taken, room[s] - taken * size
+    return granted
+
+
+def propagate(rows: DataFrame, share: list[int], buckets: int) -> DataFrame:
+    """``link``, ``size_of_link`` and ``home`` of every value that several rows share; ``home`` is null if no shard can hold them all.
+
+    ``rows`` has ``link`` and ``shard`` (where a row starts). Neighbours are counted
+    per link and shard, so a link of any size costs one row per shard, never a pair.
     """
-    total = nodes.count()
-    capacity = total / shards * (1 + SLACK)
-    for turn in range(rounds):
-        held = nodes.groupBy("link", "shard").count()
-        best = held.groupBy("link").agg(
-            F.max(F.struct("count", (-F.col("shard")).alias("least"))).alias("most"), F.sum("count").alias("size"))
-        wish = written(nodes.join(written(best, "link-shards"), "link").select("row", "link", "shard", (-F.col("most.least")).alias("to"), "size"), "shard-wishes")
-        counts = {(r["shard"], r["to"]): r["count"] for r in wish.groupBy("shard", "to").count().collect()}  # shards squared at most
-        load: dict[int, int] = {}
-        for (a, _), n in counts.items():
-            load[a] = load.get(a, 0) + n
-        moves = {k: n for k, n in counts.items() if k[0] != k[1]}
-        if not moves:
-            break
-        granted = F.create_map(*[F.lit(x) for (a, b), share in quotas(load, moves, capacity).items() for x in (a * shards + b, share)])
-        # All of a link's members draw the same number and stay together, unless the link alone could fill a shard.
-        who = F.when(F.col("size") > capacity / 4, F.xxhash64("row", F.lit(turn))).otherwise(F.xxhash64("link", F.lit(turn)))
-        draw = F.pmod(who, F.lit(1 << 30)) / float(1 << 30)
-        goes = (F.col("shard") != F.col("to")) & (draw < F.element_at(granted, F.col("shard") * shards + F.col("to")))
-        nodes = wish.select("row", "link", F.when(goes, F.col("to")).otherwise(F.col("shard")).alias("shard"))
-    return nodes.select("row", "shard")
-
-
-def balanced(rows: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+    held = rows.where("link IS NOT NULL").groupBy("link", "shard").count()
+    most = F.max(F.struct("count", F.xxhash64("link", "shard").alias("tie"), "shard"))
+    links = held.groupBy("link").agg(F.sum("count").alias("size"), most.alias("most")).where("size > 1")
+    links = written(links.select("link", "size", F.col("most.shard").alias("wish")), "link-wishes")
+    wishes = {(r["wish"], r["size"]): r["count"] for r in links.groupBy("wish", "size").count().collect()}  # few sizes are large
+    plans = [quotas(wishes, share, own) for own in (True, False)]
+    granted = max(plans, key=lambda plan: sum(size * (end - start) for _, size, start, end, _ in plan))
+    table = rows.sparkSession.createDataFrame(granted, "wish int, size long, start long, end long, home int")
+    bucket = F.pmod(F.xxhash64("link"), F.lit(buckets))
+    numbered = numbered_within(links.withColumn("bucket", bucket), ["wish", "size"], ["link"], "bucket", "number").alias("l")
+    here = F.expr("l.wish = q.wish AND l.size = q.size AND l.number >= q.start AND l.number < q.end")
+    return written(numbered.join(F.broadcast(table.alias("q")), here, "left").select("link", F.col("l.size").alias("size_of_link"), "home"), "link-shards")
+
+
+def balanced(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Add ``shard`` and ``slot`` to ``rows``, which have a unique ``row`` and a ``link`` (null: linked to nothing).
 
     Shard sizes differ by one row at most; slots are gapless from 0. An empty
     table gives an empty result.
     """
-    start = F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")
-    shared = rows.where("link IS NOT NULL").groupBy("link").agg(F.count("*").alias("size_of_link")).where("size_of_link > 1")
-    linked = written(rows.select("row", "link", start.alias("shard")).join(shared, "link"), "shard-links")
-    moved = propagate(linked.drop("size_of_link"), shards, rounds).withColumnRenamed("shard", "moved")
-    moved = moved.join(linked.select("row", "size_of_link"), "row")
-    placed = written(rows.join(moved, "row", "left").select(
-        *rows.columns, F.coalesce("moved", start).alias("from"), "size_of_link"), "shard-labels")
-
-    load = {r["from"]: r["count"] for r in placed.groupBy("from").count().collect()}  # one row per shard
-    total = sum(load.values())
-    order = sorted(range(shards), key=lambda s: -load.get(s, 0))
-    share = {s: total // shards + (i < total % shards) for i, s in enumerate(order)}
+    total = rows.count()
+    share = [total // shards + (s < total % shards) for s in range(shards)]
     buckets = 1 + total // (shards * ROWS_PER_BUCKET)
-    # Linked rows come first, link by link, so that what a full shard gives away is unlinked as far as possible.
-    free = F.col("size_of_link").isNull()
-    parts = 1 + F.floor(F.coalesce("size_of_link", F.lit(0)) / ROWS_PER_BUCKET)  # a large link is numbered in parts
+    start = F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")
+    homes = propagate(rows.select("link", start.alias("shard")), share, buckets)
+
+    # Rows are numbered in lots: those at home in each shard, those of links that fit nowhere, and the unlinked in as many lots as shards.
+    cut = F.col("size_of_link").isNotNull() & F.col("home").isNull()
+    lot = F.when(cut, shards).otherwise(F.coalesce("home", start + shards + 1))
+    parts = 1 + F.floor(F.coalesce("size_of_link", F.lit(0)) * shards / ROWS_PER_BUCKET)  # a large link is numbered in parts
     bucket = F.struct(
-        free.alias("free"), F.pmod(F.when(free, F.xxhash64("row")).otherwise(F.xxhash64("link")), F.lit(buckets)).alias("at"),
-        F.pmod(F.xxhash64("row"), parts).alias("part"))
-    numbered = numbered_within(placed.withColumn("bucket", bucket), ["from"], ["link", "row"], "bucket", "number")
-
-    given, gaps = 0, []  # surplus rows are numbered over all shards; free places likewise
-    first_given, first_free = {}, 0
-    for s in range(shards):
-        first_given[s] = given
-        given += max(0, load.get(s, 0) - share[s])
-        if (gap := share[s] - load.get(s, 0)) > 0:
-            gaps.append((first_free, first_free + gap, s, load.get(s, 0)))
-            first_free += gap
-    table = F.create_map(*[F.lit(x) for s in range(shards) for x in (s, share[s])])
-    offset = F.create_map(*[F.lit(x) for s in range(shards) for x in (s, first_given[s])])
-    kept = F.element_at(table, F.col("from"))
-    place = F.col("number") - kept + F.element_at(offset, F.col("from"))
-    to, slot = F.lit(None).cast("int"), F.lit(None).cast("long")
-    for start_at, end, s, taken in gaps:
-        inside = (place >= start_at) & (place < end)
-        to, slot = F.when(inside, s).otherwise(to), F.when(inside, place - start_at + taken).otherwise(slot)
-    stays = F.col("number") < kept
+        F.when(cut, -F.col("size_of_link")).otherwise(F.pmod(F.xxhash64(F.coalesce("link", "row"), F.lit(1)), F.lit(buckets))).alias("at"),
+        F.when(cut, F.col("link")).otherwise(0).alias("of"), F.pmod(F.xxhash64("row", F.lit(1)), parts).alias("part"))
+    placed = written(rows.join(homes, "link", "left").select(*rows.columns, lot.alias("lot"), bucket.alias("bucket")), "shard-lots")
+    load = {r["lot"]: r["count"] for r in placed.groupBy("lot").count().collect()}  # two rows per shard
+    numbered = numbered_within(placed, ["lot"], ["row"], "bucket", "number")
+
+    first, before = {}, 0  # rows without a home are numbered over all their lots; free places likewise, from the last shard on
+    for x in range(shards, 2 * shards + 1):
+        first[x] = before
+        before += load.get(x, 0)
+    offset = F.create_map(*[F.lit(x) for pair in first.items() for x in pair])
+    place = F.col("number") + F.element_at(offset, F.col("lot"))
+    to, slot, filled = F.lit(None).cast("int"), F.lit(None).cast("long"), 0
+    for s in reversed(range(shards)):
+        taken = load.get(s, 0)
+        inside = (place >= filled) & (place < filled + share[s] - taken)
+        to, slot = F.when(inside, s).otherwise(to), F.when(inside, place - filled + taken).otherwise(slot)
+        filled += share[s] - taken
+    home = F.col("lot") < shards
     return numbered.select(
-        *rows.columns, F.when(stays, F.col("from")).otherwise(to).cast("int").alias("shard"),
-        F.when(stays, F.col("number")).otherwise(slot).cast("long").alias("slot"))
+        *rows.columns, F.when(home, F.col("lot")).otherwise(to).cast("int").alias("shard"),
+        F.when(home, F.col("number")).otherwise(slot).cast("long").alias("slot"))
 
 
 def shard_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shards: int = SHARDS) -> DataFrame:

@@ -43,3 +43,31 @@ def test_few_rows_and_cut_links(spark):
     assert Counter(r.slot for r in placed.collect()) == {0: 3}
     row = sharding.cut_links(placed.withColumn("link", F.col("text_crc32"))).first()
     assert (row.linked, row.cut) == (2, 1)
+
+
+def spread(placed):
+    """By text: how many of its rows each shard holds."""
+    held = defaultdict(Counter)
+    for r in placed.collect():
+        held[r.text_crc32][r.shard] += 1
+    return held.values()
+
+
+def test_pairs_are_never_cut(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "concat('pair ', id % 2000) AS text")
+    held = spread(sharding.shard_documents(docs))
+    assert sum(len(c) > 1 for c in held) == 0
+    assert sum(held, Counter()) == {s: 500 for s in range(8)}
+
+
+@pytest.mark.parametrize("copies, shards", [(400, [400]), (1300, [500, 500, 300])])
+def test_large_group_takes_as_few_shards_as_possible(spark, copies, shards):
+    docs = spark.range(4000).selectExpr("id AS doc_id", f"if(id < {copies}, 'hot', concat('own ', id)) AS text")
+    held = spread(sharding.shard_documents(docs))
+    assert sorted(max(held, key=lambda c: sum(c.values())).values(), reverse=True) == shards
+    assert sum(held, Counter()) == {s: 500 for s in range(8)}
+
+
+def test_mixed_sizes_fit_without_unlinked_rows():
+    wishes = {(0, 3): 1, (1, 3): 1, (0, 2): 2, (1, 2): 1}
+    assert sum(end - start for _, _, start, end, _ in sharding.quotas(wishes, [6, 6], own=False)) == 5
