@@ -111,13 +111,12 @@ def compare(tasks: DataFrame, cosine: float) -> DataFrame:
                 left = left[left + lag < end[left]]
             if pairs:
                 i, j = map(np.concatenate, zip(*pairs))
-                while len(i):
-                    least = np.minimum(root[i], root[j])
-                    np.minimum.at(root, i, least)
-                    np.minimum.at(root, j, least)
+                while (root[i] != root[j]).any():  # all pairs count until the end, as a root may still change
+                    a, b = root[i], root[j]
+                    least = np.minimum(a, b)
+                    np.minimum.at(root, a, least)
+                    np.minimum.at(root, b, least)
                     root = root[root]
-                    rest = root[i] != root[j]
-                    i, j = i[rest], j[rest]
             some = np.flatnonzero(links)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row[some]), pa.array(row[root[some]]), pa.array(links[some])], ["row", "other", "links"])

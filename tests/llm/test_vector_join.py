@@ -33,6 +33,17 @@ def test_links_equal_brute_force_for_clear_clusters(spark, monkeypatch, block):
     assert got == {i: (count[i], root[i], root[i] == i) for i in range(len(rows))}
 
 
+def test_chains_in_one_bucket_stay_connected(spark):
+    draw = np.random.default_rng(6)
+    vectors = np.column_stack([draw.uniform(0, 0.3, (600, 2)), np.ones(600)]).tolist()
+    rows = [(i, v, 0, "") for i, v in enumerate(vectors)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_join.near_vectors(spark.createDataFrame(rows, SCHEMA), cosine=0.9999).collect()}
+    links = brute_force(vectors, 0.9999)
+    root = groups_of(links.tolist(), range(len(rows)))
+    count = np.bincount(links.ravel(), minlength=len(rows))
+    assert got == {i: (count[i], root[i]) for i in range(len(rows))}
+
+
 def test_recall_close_to_the_threshold(spark):
     draw = np.random.default_rng(4)
     first = draw.normal(size=(1500, 64))
