@@ -25,6 +25,17 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(docs: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` written with ``_key``: the id and a row number, which tells repeated rows apart and sorts by id first."""
+    return written(docs.withColumn("_key", F.struct(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"))), "keyed-rows")
+
+
+def only_rows(keyed: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``with_row_key`` whose ``_key`` is in ``kept``, without that column."""
+    numbers = kept.select(F.col("_key.row").alias("_kept_row"))
+    return keyed.join(numbers, F.col("_key.row") == F.col("_kept_row"), "left_semi").drop("_key")
+
+
 def count_by_bucket(df: DataFrame, keys: list[str], bucket: str) -> DataFrame:
     """Per key and bucket, how many rows of the key lie in earlier buckets (``before``).
 

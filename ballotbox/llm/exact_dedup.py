@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballotbox.llm.common import written
+from ballotbox.llm.common import only_rows, with_row_key, written
 
 BLOCK_BYTES = 4096
 
@@ -108,9 +108,9 @@ def same_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", b
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text is the first of its group, with all their columns.
+    """One row of ``docs`` for each text, that with the smallest id, with all its columns.
 
-    Rows repeated with one id stay or go together.
+    Rows are told apart by number, so repeated rows and ids leave no copies.
     """
-    kept = same_text(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("_kept_id")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept_id"]), "left_semi")
+    rows = with_row_key(docs, id_col)
+    return only_rows(rows, same_text(rows, "_key", text_col).where("kept"))

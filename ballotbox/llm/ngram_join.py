@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotbox.llm.common import by_task, pair_tasks, runs_of, slices, written
+from ballotbox.llm.common import by_task, only_rows, pair_tasks, runs_of, slices, with_row_key, written
 from ballotbox.llm.components import components
 
 WORDS = 5
@@ -299,7 +299,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that have the smallest id of their group of near copies, with all their columns."""
-    kept = near_copies(docs, id_col, text_col).where(F.col(id_col).eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.col(id_col).alias("_kept_id")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept_id"]), "left_semi")
+    """One row of ``docs`` for each group of near copies, that with the smallest id, with all its columns.
+
+    Rows are told apart by number, so repeated rows and ids leave no copies.
+    """
+    rows = with_row_key(docs, id_col)
+    return only_rows(rows, near_copies(rows, "_key", text_col).where("_key.row = component_id.row"))

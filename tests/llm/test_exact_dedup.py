@@ -43,3 +43,9 @@ def test_repeated_rows_and_empty_table(spark):
 def test_drop_copies_keeps_all_columns(spark):
     docs = spark.createDataFrame([(1, "a  b", "n", 0), (2, "a b", "m", 1), (3, "c", None, 2)], SCHEMA)
     assert sorted(tuple(r) for r in drop_copies(docs).collect()) == [(1, "a  b", "n", 0), (3, "c", None, 2)]
+
+
+def test_drop_copies_keeps_one_row_of_each_text(spark):
+    rows = [(1, "a", "n", 0), (1, "a", "n", 0), (2, "b", "n", 0), (3, "c", "n", 0), (3, "b", "n", 0), (None, "d", "n", 0), (None, "d", "n", 0)]
+    kept = drop_copies(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [("a", 1), ("b", 2), ("c", 3), ("d", None)]

@@ -103,3 +103,9 @@ def test_empty_table_and_kept_rows(spark):
     kept = {r.doc_id: tuple(r) for r in ngram_join.one_of_each(docs).collect()}
     assert kept == {1: (1, text, "k"), 3: (3, None, "k"), 4: (4, "", None)}
     assert ngram_join.near_copies(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    text, other = "a b c d e f g h i j k l m n o p", "q r s t u v w x y z"
+    docs = spark.createDataFrame([(1, text), (1, text), (2, other), (2, text), (3, other)], "doc_id long, text string")
+    assert sorted(tuple(r) for r in ngram_join.one_of_each(docs).collect()) == [(1, text), (2, other)]
