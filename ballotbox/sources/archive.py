@@ -37,10 +37,12 @@ def is_malformed(value: Column, parsed: Column) -> Column:
 def is_one_json_value(text: Column) -> Column:
     """True when ``text`` is one JSON value and nothing else.
 
-    ``from_json`` stops after the first value. As an element of an array before
-    another one, the text must be complete.
+    ``from_json`` stops after the first value. Put before another element of an
+    array and behind one, the text must count as one element each time: text
+    after the value that closes the array early is caught by the one or the other.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))), F.lit(0)) == 2
+    before, behind = F.concat(F.lit("["), text, F.lit(",0]")), F.concat(F.lit("[0,"), text, F.lit("]"))
+    return F.coalesce((F.json_array_length(before) == 2) & (F.json_array_length(behind) == 2), F.lit(False))
 
 
 def to_long(text: Column) -> Column:

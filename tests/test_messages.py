@@ -9,7 +9,8 @@ import pytest
 
 from ballotbox.operators.sketches import frequent_titles
 from ballotbox.plans import observe, streams
-from ballotbox.sources import votes as vote_source
+from ballotbox.sources import ratings as rating_source, votes as vote_source
+from ballotbox.sources.boards import readable_boards
 from ballotbox.streaming.feeds import topic_messages
 
 ARCHIVE = "seq long, kafka_partition int, kafka_offset long, ts timestamp, msg_key string, msg_value string"
@@ -41,6 +42,17 @@ def test_decoding_is_strict(spark, value, reason):
     assert vote_source.classify_votes(rows).first()["reason"] == reason
 
 
+@pytest.mark.parametrize("rest", [",0]", ",0] junk", "] junk", "]", ", 0], [1", ",", " 0", "}"])
+def test_text_after_the_object_is_malformed_in_every_archive(spark, rest):
+    archive = lambda *values: spark.createDataFrame([(i, 0, i, None, None, v) for i, v in enumerate(values)], ARCHIVE)
+    assert [r.reason for r in vote_source.classify_votes(archive(vote("a") + rest)).collect()] == ["malformed"]
+    assert [r.reason for r in rating_source.classify_ratings(archive(rating("a", 1, 1) + rest)).collect()] == ["malformed"]
+    board = lambda inner: json.dumps({"top10RatedMoviesSorted": inner})
+    entries = json.dumps([{"titleId": "a", "ranking": 1.0}])
+    found = readable_boards(archive(board(entries), board(entries) + rest, board(entries + rest), board(entries + rest + "]")))
+    assert [r.board_seq for r in found.collect()] == [0]
+
+
 def test_streams_read_folders_of_part_files(spark):
     folder = save(spark, "vote_messages", [vote(f"t{i % 3}") for i in range(20)])
     assert streams.vote_ingest_stream(spark, folder).count() == 20
