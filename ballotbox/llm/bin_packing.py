@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotbox.llm.byte_bpe import rank_encoder
+from ballotbox.llm.byte_bpe import encode_plain
 from ballotbox.llm.common import numbered_within, slices, written
 
 CAPACITY = 2048
@@ -102,12 +102,12 @@ def token_pieces(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col
     """
 
     def run(batches):
-        own, end = rank_encoder(ranks), np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], "<u4").tobytes()
         for whole in batches:
             for b in slices(whole, "text"):
                 rows = []
                 for at, text in enumerate(b.column(1).to_pylist()):
-                    encoded = own.encode_to_numpy(text or "").astype("<u4").tobytes() + end
+                    encoded = encode_plain(text, ranks) + end
                     n = len(encoded) // 4
                     start, stop, piece = 0, n % capacity or capacity, 0
                     while start < n:

@@ -26,6 +26,8 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 WORD_CUT = re.compile(r" (?=\S)(?<=\S )")
+#: White space that only the tokenizers library can split: tiktoken's pattern engine stops at a million characters.
+LONG_SPACE = re.compile(r"\s{100000}")
 #: Encoded pieces that a worker keeps (about 100 MB); it starts afresh when they are full.
 CACHED_PIECES = 400_000
 
@@ -163,9 +165,18 @@ def codec(content: bytes) -> Codec:
     return Codec(content)
 
 
+def encode_plain(text: str | None, ranks: bytes) -> bytes:
+    """The ids that ``Codec`` gives, in the same form, by the faster ``tiktoken`` wherever that can take the text."""
+    if not text:
+        return b""
+    if LONG_SPACE.search(text):
+        return next(codec(ranks).encode_all([text]))
+    return rank_encoder(ranks).encode_to_numpy(text).astype("<u4").tobytes()
+
+
 @lru_cache(maxsize=2)
 def rank_encoder(ranks: bytes):
-    """The ``tiktoken`` encoder of a rank file: the same ids as ``Codec`` gives, faster, without offsets."""
+    """The ``tiktoken`` encoder of a rank file."""
     import tiktoken
 
     table = {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in ranks.splitlines() if x)}

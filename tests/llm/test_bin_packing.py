@@ -9,6 +9,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+from tokenizers import Tokenizer
 
 from ballotbox.llm import bin_packing
 from ballotbox.llm.byte_bpe import codec, ids_of, read_ranks
@@ -74,3 +75,16 @@ def test_pack(spark):
         assert end <= 32
     assert len(filled) <= sum(map(len, ids.values())) / 32 * 1.05 + 1
     assert bin_packing.pack(docs.limit(0), ranks).count() == 0
+
+
+def test_pack_takes_millions_of_white_space_characters(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = [" " * 2_000_000 + "word", "a" + "\n" * 2_000_000, "\t \n" * 700_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    pieces = bin_packing.pack(docs, read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))).collect()
+    for i, text in enumerate(texts):
+        ids = np.array([*library.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        own = sorted((r for r in pieces if r.doc_id == i), key=lambda r: r.piece)
+        assert sum(r.length for r in own) == len(ids)
+        assert all(r.ids_crc32 == zlib.crc32(ids[r.start:r.start + r.length].tobytes()) for r in own)
