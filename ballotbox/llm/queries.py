@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotbox.llm import (
-    bin_packing, byte_bpe, exact_dedup, license_scan, ngram_join, sharding, toxicity, url_filter, vector_join, web_archive,
+    bin_packing, byte_bpe, exact_dedup, fill_in_middle, license_scan, ngram_join, sharding, toxicity, url_filter, vector_join, web_archive,
 )
 from ballotbox.session import new_work_dir
 
@@ -86,3 +86,9 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector, its links at a cosine of 0.9 or more and its group."""
     return vector_join.near_vectors(table(spark, data_dir, "embeddings"))
+
+
+def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training and restored, as digests."""
+    return fill_in_middle.rearranged(table(spark, data_dir, "documents"), digests=True).withColumnsRenamed(
+        {"output": "output_sha256", "restored": "restored_sha256"})
