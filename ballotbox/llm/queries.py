@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotbox.llm import (
-    bin_packing, byte_bpe, exact_dedup, fill_in_middle, license_scan, ngram_join, sharding, toxicity, url_filter, vector_join, web_archive,
+    bin_packing, byte_bpe, conversation_trie, exact_dedup, fill_in_middle, license_scan, ngram_join, sharding, toxicity, url_filter, vector_join, web_archive,
 )
 from ballotbox.session import new_work_dir
 
@@ -92,3 +92,9 @@ def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document rearranged for fill-in-the-middle training and restored, as digests."""
     return fill_in_middle.rearranged(table(spark, data_dir, "documents"), digests=True).withColumnsRenamed(
         {"output": "output_sha256", "restored": "restored_sha256"})
+
+
+def shared_conversation_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree of beginnings that conversations share, after giving each the start of its hundred's first."""
+    turns = conversation_trie.turn_sequences(table(spark, data_dir, "conversations"))
+    return conversation_trie.prefix_tree(conversation_trie.with_shared_beginnings(turns))
