@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotbox.llm import (
-    bin_packing, byte_bpe, conversation_trie, exact_dedup, fill_in_middle, license_scan, ngram_join, sharding, toxicity, url_filter, vector_join, web_archive,
+    bin_packing, byte_bpe, conversation_trie, exact_dedup, fill_in_middle, license_scan, ngram_join, page_text, sharding, toxicity, url_filter, vector_join, web_archive,
 )
 from ballotbox.session import new_work_dir
 
@@ -98,3 +98,8 @@ def shared_conversation_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree of beginnings that conversations share, after giving each the start of its hundred's first."""
     turns = conversation_trie.turn_sequences(table(spark, data_dir, "conversations"))
     return conversation_trie.prefix_tree(conversation_trie.with_shared_beginnings(turns))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, as plain text."""
+    return page_text.main_text(table(spark, data_dir, "pages"))
