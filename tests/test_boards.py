@@ -13,6 +13,7 @@ from ballotbox.plans import archived_boards, history, streams, votes
 from ballotbox.plans.partitioned import partition_local_entries
 from ballotbox.sources.archive import read_table
 from ballotbox.streaming import jobs
+from ballotbox.streaming.feeds import archive_stream
 from ballotbox.streaming.versions import committed_versions
 
 SCHEMA = "pos long, board_seq long, title_id string, score float, rating_average float, vote_count long, total_votes long, title_count long, qualifies boolean, can_emit boolean"
@@ -86,17 +87,19 @@ def test_published_messages_are_those_of_the_sinks(spark, data_dir):
         assert sorted(map(tuple, got.filter(F.col("topic") == topic).drop("topic").collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_a_job_publishes_through_the_given_function_and_keeps_two_states(spark, data_dir):
+def test_a_job_publishes_through_the_given_function_and_keeps_little_state(spark, data_dir):
     feed = tempfile.mkdtemp(prefix="ballotbox-feed-")
     read_table(spark, data_dir, "vote_messages").repartitionByRange(4, "seq").write.mode("append").parquet(feed)
     sent = []
     out = jobs.StreamOutputs(tempfile.mkdtemp(prefix="ballotbox-out-"), publish=lambda topic, m, batch: sent.append((topic, batch, m.count())))
-    query = jobs.rating_stage(streams.archive_stream(spark, feed, max_files_per_trigger=1), out)
+    query = jobs.rating_stage(archive_stream(spark, feed, max_files_per_trigger=1), out)
     query.awaitTermination()
     assert query.exception() is None
     assert {t for t, _, _ in sent} == {"rating_topic"} and sum(n for _, _, n in sent) == votes.read_votes(spark, data_dir).count()
     batches = [b for _, b, _ in sent]
-    assert committed_versions(spark, out.path("title_state")) == batches[-2:]
+    assert committed_versions(spark, out.path("offsets")) == batches[-2:]
+    runs = out.state(spark, "title_state", jobs.SNAPSHOT_SCHEMA).runs()
+    assert sum(spark.read.parquet(r.path).count() for r in runs) <= sum(n for _, _, n in sent)
 
 
 def test_counters_of_several_partitions_equal_a_count_by_hand(spark):
