@@ -2,9 +2,9 @@
 
 Every two neighbouring words of a text are looked up among the word pairs of
 known notices. A match votes for the place where the notice would have to start
-(text position minus notice position: its diagonal). Words that were left out or
-put in shift the diagonal by one, so neighbouring diagonals are merged before a
-span is accepted.
+(text position minus notice position: its diagonal). Words that were put in
+shift the diagonal, so neighbouring diagonals are merged. A span is accepted if
+enough of the notice stands there in its order.
 
 Only DataFrame functions are used.
 """
@@ -38,8 +38,8 @@ NOTICES = [
 ]
 #: Share of a notice's word pairs that must be found.
 ACCEPTED = 0.75
-#: Diagonals this close belong to one span.
-SHIFT = 2
+#: Words that may be put in, over the whole length of a notice.
+SHIFT = 6
 
 
 def words(text: Column) -> Column:
@@ -68,6 +68,38 @@ def template_pairs(spark: SparkSession, phrases: dict[str, str], notices: list[t
         F.col("pair.word").alias("t_word"), F.col("pair.next").alias("t_next"))
 
 
+def in_order(pairs: Column) -> Column:
+    """How many of ``pairs`` (place, pos) can be kept so that both rise from one to the next.
+
+    For every number kept, the smallest position at which they can end is
+    updated pair by pair. Of pairs with one place the last comes first, so each
+    place counts once.
+    """
+
+    def add(ends: Column, pair: Column) -> Column:
+        pos = -pair["back"]
+        kept = F.size(F.filter(ends, lambda x: x < pos))
+        return F.concat(F.slice(ends, F.lit(1), kept), F.array(pos), F.slice(ends, kept + 2, F.size(ends)))
+
+    ordered = F.sort_array(F.transform(pairs, lambda p: F.struct(p["place"].alias("place"), (-p["pos"]).alias("back"))))
+    return F.size(F.aggregate(ordered, F.array().cast("array<int>"), add))
+
+
+def notice_spans(votes: DataFrame) -> DataFrame:
+    """``row``, ``label`` and ``share`` of the places where enough of a notice stands in its order.
+
+    Each diagonal is merged with the next ones, up to ``SHIFT`` words on. So a
+    span is no longer than its notice and the words put in, and holds few pairs
+    however often a text repeats them. The order is verified where the votes suffice.
+    """
+    keys = ["row", "template", "label", "pairs"]
+    diagonals = votes.groupBy(*keys, "diagonal").agg(F.collect_list(F.struct("place", "pos")).alias("found"))
+    near = Window.partitionBy(*keys).orderBy("diagonal").rangeBetween(0, SHIFT)
+    merged = diagonals.select(*keys, F.sum(F.size("found")).over(near).alias("votes"), F.collect_list("found").over(near).alias("found"))
+    enough = merged.where(F.col("votes") >= F.col("pairs") * ACCEPTED)
+    return enough.select("row", "label", (in_order(F.flatten("found")) / F.col("pairs")).alias("share")).where(F.col("share") >= ACCEPTED)
+
+
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrases: dict[str, str] = PHRASES,
          notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """Find licence phrases and notices in every whole text.
@@ -98,12 +130,7 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrase
         F.count("*").alias("n_base"), F.min("diagonal").alias("first_word"), F.max("diagonal").alias("last_word"),
         F.collect_set("label").alias("base_set"))
 
-    in_order = Window.partitionBy("row", "template").orderBy("diagonal")
-    merged = votes.where("NOT base").withColumn(
-        "new", (F.col("diagonal") - F.lag("diagonal").over(in_order) > SHIFT).cast("int"))
-    merged = merged.withColumn("span", F.sum(F.coalesce("new", F.lit(0))).over(in_order))
-    spans = merged.groupBy("row", "template", "label", "span", "pairs").agg(F.countDistinct("place").alias("found"))
-    spans = spans.withColumn("share", F.col("found") / F.col("pairs")).where(F.col("share") >= ACCEPTED)
+    spans = notice_spans(votes.where("NOT base"))
     more = spans.groupBy("row").agg(F.max("share").alias("share"), F.collect_set("label").alias("more_set"))
 
     none = F.array().cast("array<string>")

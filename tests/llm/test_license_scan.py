@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from ballotbox.llm.license_scan import PHRASES, scan
+from ballotbox.llm.license_scan import ACCEPTED, PHRASES, SHIFT, scan
 
 
 def brute_force(text):
@@ -41,3 +41,35 @@ def test_notices_may_differ_in_a_word(spark):
     assert got[0] == ("apache-2.0", 1.0)
     assert got[1][0] == "apache-2.0" and 0.75 <= got[1][1] < 1
     assert got[2][0] == "mit" and got[3] == ("", 0.0) and got[4] == ("mit,reserved", 1.0)
+
+
+def best_share(text, notice):
+    """The largest share of the notice's word pairs that stand in order within its length and ``SHIFT`` more words."""
+    words, wanted = text.split(), notice.split()
+    hits = [(p, i) for p, pair in enumerate(zip(wanted, wanted[1:])) for i, found in enumerate(zip(words, words[1:])) if pair == found]
+    best = 0
+    for start in {i - p for p, i in hits}:
+        near = sorted((p, i) for p, i in hits if 0 <= i - p - start <= SHIFT)
+        chain = []
+        for k, (p, i) in enumerate(near):
+            chain.append(1 + max((chain[j] for j in range(k) if near[j][0] < p and near[j][1] < i), default=0))
+        best = max([best, *chain])
+    return best / (len(wanted) - 1)
+
+
+def test_notices_equal_a_brute_force_alignment(spark):
+    draw, notice = random.Random(8), "a b c a d e b c"
+    texts = ["licensed under the apache " + "the apache " * 300 + "license version 2 0", "e b c a d a b c", notice, "b c d " + notice]
+    for _ in range(300):
+        words = notice.split()
+        for _ in range(draw.randint(0, 5)):
+            at = draw.randrange(len(words))
+            words[at:at + draw.randint(0, 1)] = draw.choices("abcdex", k=draw.randint(0, 2))
+            words = words or ["x"]
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r.score for r in scan(docs, phrases={}, notices=[("own", notice)]).collect()}
+    want = {i: best_share(t, notice) for i, t in enumerate(texts)}
+    assert got == {i: share if share >= ACCEPTED else 0.0 for i, share in want.items()}
+    assert 50 < sum(x > 0 for x in got.values()) < 300
+    assert [r.labels for r in scan(docs.where("doc_id = 0")).collect()] == [""]
