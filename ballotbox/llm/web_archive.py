@@ -77,7 +77,7 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
         F.min(F.struct("page_id", "row")).alias("first"),
         ((F.min("length") == F.max("length")) & (F.min("sha1") == F.max("sha1"))).alias("same"),
     ).where(F.col("same") | other)
-    records = digests.join(firsts, "sha256")
+    records = digests.join(written(firsts, "first-pages"), "sha256")
     kind = F.when((F.col("row") == F.col("first.row")) | (F.col("length") < revisit_from), "response").otherwise("revisit")
     archive = Archive(f"{folder}/headers", f"{folder}/payloads")
     records.select(
@@ -100,16 +100,21 @@ def read_records(spark: SparkSession, archive: Archive) -> DataFrame:
     """What the archive says about each record, from its header, and its full payload's length and digest.
 
     Lengths and digests are taken from the payload bytes as stored, once for all
-    records that share them; only these small values are joined.
+    records that share them; only these small values are joined. A header that
+    states another digest or length than its payload has stops the job, and so
+    does one whose payload is missing.
     """
-    payloads = read_payloads(spark, archive).select(
-        "sha256", F.length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest"))
+    payloads = written(read_payloads(spark, archive).select(
+        "sha256", F.length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest")), "payload-digests")
     headers = spark.read.parquet(archive.headers)
 
     def field(name: str, pattern: str) -> Column:
         return F.regexp_extract("header", rf"\r\n{name}: {pattern}\r\n", 1)
 
-    return headers.join(payloads, "sha256").select(
+    length = F.when(field("WARC-Type", r"(\w+)") == "revisit", F.lit(0)).otherwise(F.col("payload_bytes"))
+    fits = (field("WARC-Payload-Digest", r"sha1:(\w+)") == F.col("payload_digest")) & (field("Content-Length", r"(\d+)") == length.cast("string"))
+    wrong = F.raise_error(F.concat(F.lit("header and payload differ: "), F.coalesce("header", F.lit("")))).cast("boolean")
+    return headers.join(payloads, "sha256", "left").where(F.coalesce(fits, F.lit(False)) | wrong).select(
         "page_id", "payload_bytes", "payload_digest", field("WARC-Type", r"(\w+)").alias("record_type"),
         F.nullif(field("WARC-Refers-To", r"<urn:page:([^>]*)>"), F.lit("")).cast(headers.schema["page_id"].dataType).alias("refers_to"))
 

@@ -43,3 +43,15 @@ def test_damage_is_noticed_and_empty_table(spark):
         web_archive.read_payloads(spark, archive).collect()
     empty = web_archive.write_archive(pages.limit(0), tempfile.mkdtemp() + "/archive")
     assert web_archive.read_records(spark, empty).count() == 0
+
+
+@pytest.mark.parametrize("change", ["replace(header, 'Content-Length: 5', 'Content-Length: 6')", "replace(header, 'sha1:', 'sha1:A')", "header"])
+def test_headers_must_fit_their_payloads(spark, change):
+    """One header is deliberately damaged, or left without its payload."""
+    pages = spark.createDataFrame([(1, "u", "a"), (2, "u", "other")], "page_id long, url string, html string")
+    archive = web_archive.write_archive(pages, tempfile.mkdtemp() + "/archive")
+    damaged = f"{archive.headers}-damaged"
+    missing = "'none'" if change == "header" else "sha256"
+    spark.read.parquet(archive.headers).selectExpr("page_id", f"if(page_id = 2, {missing}, sha256) AS sha256", f"{change} AS header").write.parquet(damaged)
+    with pytest.raises(Exception, match="header and payload differ"):
+        web_archive.read_records(spark, archive._replace(headers=damaged)).collect()
