@@ -71,3 +71,16 @@ def test_large_group_takes_as_few_shards_as_possible(spark, copies, shards):
 def test_mixed_sizes_fit_without_unlinked_rows():
     wishes = {(0, 3): 1, (1, 3): 1, (0, 2): 2, (1, 2): 1}
     assert sum(end - start for _, _, start, end, _ in sharding.quotas(wishes, [6, 6], own=False)) == 5
+
+
+def test_linked_documents_move_together(spark):
+    """600 families of five near copies, linked in a ring, with some equal texts, and as many unlinked documents."""
+    docs = spark.range(6000).selectExpr("id AS doc_id", "if(id < 3000 AND id % 5 < 2, concat('equal ', id div 5), concat('text ', id)) AS text", "id % 3 AS shard")
+    ring = spark.range(3000).selectExpr("id AS a", "id div 5 * 5 + (id + 1) % 5 AS b")
+    odd = spark.createDataFrame([(0, 0), (1, 99_999), (None, 3), (4, 3)], "a long, b long")
+    placed = sharding.shard_documents(docs, links=ring.unionByName(odd))
+    held = spread(placed)
+    assert sum(held, Counter()) == {s: 750 for s in range(8)} and sum(len(c) > 1 for c in held) == 0
+    by_chance = sharding.cut_between(docs.selectExpr("doc_id", "pmod(hash(doc_id), 8) AS shard"), ring).first()
+    own = sharding.cut_between(placed, ring).first()
+    assert own.links == 3000 and by_chance.cut > 2500 and own.cut < 0.2 * by_chance.cut
