@@ -25,15 +25,18 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_key(docs: DataFrame, id_col: str) -> DataFrame:
-    """``docs`` written with ``_key``: the id and a row number, which tells repeated rows apart and sorts by id first."""
-    return written(docs.withColumn("_key", F.struct(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"))), "keyed-rows")
-
-
-def only_rows(keyed: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``with_row_key`` whose ``_key`` is in ``kept``, without that column."""
-    numbers = kept.select(F.col("_key.row").alias("_kept_row"))
-    return keyed.join(numbers, F.col("_key.row") == F.col("_kept_row"), "left_semi").drop("_key")
+def with_row_key(docs: DataFrame, id_col: str) -> tuple[DataFrame, str]:
+    """``docs`` written with a key, and the key's name: id and row number, which tell repeated rows apart and sort by id first."""
+    key = "_key"
+    while key in map(str.lower, docs.columns):
+        key = f"_{key}"
+    return written(docs.withColumn(key, F.struct(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"))), "keyed-rows"), key
+
+
+def only_rows(keyed: DataFrame, key: str, kept: DataFrame) -> DataFrame:
+    """The rows of ``with_row_key`` whose ``key`` is in ``kept``, without that column."""
+    numbers = kept.select(F.col(f"{key}.row").alias("kept_row"))
+    return keyed.join(numbers, keyed[key]["row"] == numbers["kept_row"], "left_semi").drop(key)
 
 
 def count_by_bucket(df: DataFrame, keys: list[str], bucket: str) -> DataFrame:

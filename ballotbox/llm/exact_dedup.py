@@ -112,5 +112,5 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     Rows are told apart by number, so repeated rows and ids leave no copies.
     """
-    rows = with_row_key(docs, id_col)
-    return only_rows(rows, same_text(rows, "_key", text_col).where("kept"))
+    rows, key = with_row_key(docs, id_col)
+    return only_rows(rows, key, same_text(rows, key, text_col).where("kept"))

@@ -303,5 +303,5 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     Rows are told apart by number, so repeated rows and ids leave no copies.
     """
-    rows = with_row_key(docs, id_col)
-    return only_rows(rows, near_copies(rows, "_key", text_col).where("_key.row = component_id.row"))
+    rows, key = with_row_key(docs, id_col)
+    return only_rows(rows, key, near_copies(rows, key, text_col).where(f"{key}.row = component_id.row"))

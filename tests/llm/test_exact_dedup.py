@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballotbox.llm.exact_dedup import drop_copies, same_text
+from ballotbox.llm.ngram_join import one_of_each
 
 SCHEMA = "doc_id long, text string, name string, pos int"
 
@@ -49,3 +50,10 @@ def test_drop_copies_keeps_one_row_of_each_text(spark):
     rows = [(1, "a", "n", 0), (1, "a", "n", 0), (2, "b", "n", 0), (3, "c", "n", 0), (3, "b", "n", 0), (None, "d", "n", 0), (None, "d", "n", 0)]
     kept = drop_copies(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.text, r.doc_id) for r in kept) == [("a", 1), ("b", 2), ("c", 3), ("d", None)]
+
+
+def test_copy_removers_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b", 7, 8), (2, "a  b", 9, 9)], "doc_id long, text string, _key long, kept_row long")
+    for remove in (drop_copies, one_of_each):
+        kept = remove(docs)
+        assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [(1, "a b", 7, 8)]
