@@ -39,7 +39,7 @@ HISTORY_COLUMNS = ["board_seq", "rank", *FIELDS]
 BLOCK_BOARDS = 32
 
 
-def numbered_boards(entries: DataFrame) -> DataFrame:
+def numbered_boards(entries: DataFrame, counts_rise: bool = False) -> DataFrame:
     """The updates that open a board or have an entry on offer, placed on the line of boards.
 
     ``entries``: one row per update with ``pos`` (unique per title, integral,
@@ -51,18 +51,22 @@ def numbered_boards(entries: DataFrame) -> DataFrame:
     Adds ``emits``, ``start`` (the first board that can list the entry, which is
     the row's own board if it opens one) and ``next_start`` (the first board
     after the title's next update, null if there is none). An update that takes
-    a title below the threshold still ends its earlier entry. The result is
-    checkpointed, as several branches of the plan read it.
+    a title below the threshold still ends its earlier entry. With
+    ``counts_rise``, as for votes, no title ever falls below it, so entries that
+    don't qualify are left out from the start. The result is checkpointed, as
+    several branches of the plan read it.
     """
     ensure_checkpoint_dir(entries.sparkSession)
-    entries = entries.checkpoint(eager=True)
+    entries = (entries.filter("qualifies") if counts_rise else entries).checkpoint(eager=True)
     width = suggest_bucket_width(entries, "pos")
-    emits = F.col("qualifies") | F.coalesce(F.col("prev_qualifies"), F.lit(False))
-    if "can_emit" in entries.columns:
-        emits = emits & F.col("can_emit")
+    emits = F.col("can_emit") if "can_emit" in entries.columns else F.lit(True)
+    if counts_rise:
+        updates = entries
+    else:
+        updates = ordered_scan(entries, ["pos"], width, keys=["title_id"], lags=["qualifies"])
+        emits = emits & (F.col("qualifies") | F.coalesce(F.col("prev_qualifies"), F.lit(False)))
     live = (
-        ordered_scan(entries, ["pos"], width, keys=["title_id"], lags=["qualifies"])
-        .withColumn("emits", emits)
+        updates.withColumn("emits", emits)
         .filter(F.col("emits") | F.col("qualifies"))
         .select("pos", "board_seq", *FIELDS, "qualifies", "emits")
     )
@@ -93,14 +97,16 @@ def dyadic_cover(spanning: DataFrame, levels: int) -> DataFrame:
     return out.drop("_a", "_c", "lo", "hi")
 
 
-def boards_at(entries: DataFrame, k: int = DEFAULT_K, block_boards: int = BLOCK_BOARDS) -> tuple[DataFrame, DataFrame]:
+def boards_at(
+    entries: DataFrame, k: int = DEFAULT_K, block_boards: int = BLOCK_BOARDS, counts_rise: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Board rows for every emitting update, and the emissions themselves.
 
-    ``entries`` as for ``numbered_boards``. Returns the board rows (``pos``,
+    ``entries`` and ``counts_rise`` as for ``numbered_boards``. Returns the board rows (``pos``,
     ``board_seq``, ``rank`` and the entry fields) and the emissions (``pos``,
     ``board_seq``); an emission whose board is empty has no rows.
     """
-    placed = numbered_boards(entries)
+    placed = numbered_boards(entries, counts_rise)
     emitted = placed.filter("emits")
     return boards_of(placed, emitted, k, block_boards), emitted.select("pos", "board_seq")
 

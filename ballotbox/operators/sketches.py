@@ -50,20 +50,21 @@ def approx_heavy_titles(votes: DataFrame, phi: float = 0.01, eps: float = 0.001)
 
 
 def approx_top_rated(
-    votes: DataFrame, min_votes: int = 500, k: int = 10, support: float = 1e-4, relative_error: float = 0.005
+    votes: DataFrame, min_votes: int = 500, k: int = 10, support: float | None = None, relative_error: float = 0.005
 ) -> DataFrame:
     """Leaderboard scored with current totals, keeping per-title counters only for frequent titles.
 
     The title count is a HyperLogLog estimate and per-title sums are kept for
     the candidates of a frequent-items summary only (at most 1/support
-    titles), instead of for every title. A title outside that summary holds
-    under ``support`` of the votes and is assumed not to reach the board.
+    titles), instead of for every title. By default ``support`` is the share of
+    the votes that a title needs to pass ``min_votes``, so none that can reach
+    the board is left out.
     """
     totals = votes.agg(
         F.count(F.lit(1)).alias("n"), F.approx_count_distinct("title_id", rsd=relative_error).alias("t")
     ).first()
     n, t = int(totals["n"]), max(1, int(totals["t"]))
-    candidates = frequent_titles(votes, support)
+    candidates = frequent_titles(votes, support or min(0.5, max(min_votes, 1) / max(n, 1)))
     per_title = votes.join(candidates, "title_id", "left_semi").groupBy("title_id").agg(
         F.sum(F.col("rating").cast("long")).alias("rating_sum"), F.count(F.lit(1)).alias("vote_count")
     )

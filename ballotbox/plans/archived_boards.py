@@ -26,7 +26,7 @@ def boards_by_position(
     position asks for are worked out.
     """
     d = load_votes(spark, data_dir, "boards-by-position")
-    placed = history.numbered_boards(positioned_entries(d, min_votes))
+    placed = history.numbered_boards(positioned_entries(d, min_votes), counts_rise=True)
     emitted = placed.filter("emits")
     asked = counts_up_to(
         emitted.select(F.col("board_seq").alias("seq"), F.lit(1).alias("one")),

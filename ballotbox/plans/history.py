@@ -48,7 +48,7 @@ def positioned_entries(d: Decoded, min_votes: int) -> DataFrame:
 
 def vote_history(spark: SparkSession, data_dir: str, purpose: str, min_votes: int, k: int) -> History:
     d = load_votes(spark, data_dir, purpose)
-    rows, emitted = history.boards_at(positioned_entries(d, min_votes), k)
+    rows, emitted = history.boards_at(positioned_entries(d, min_votes), k, counts_rise=True)
     return History(rows, emitted, d.work_dir)
 
 
@@ -86,7 +86,7 @@ def leaderboard_history_events(
     positioned = votes.select("pos", F.col("seq").alias("board_seq"), "title_id", "rating")
     entries = entries_from_votes(positioned, width, min_votes, order=("pos",))
     entries = entries.select("pos", "board_seq", *history.FIELDS, "qualifies")
-    rows, emitted = history.boards_at(entries, k)
+    rows, emitted = history.boards_at(entries, k, counts_rise=True)
     last = emitted.groupBy("board_seq").agg(F.max("pos").alias("pos"))
     return rows.join(last, ["board_seq", "pos"], "left_semi").select(*HISTORY_COLUMNS)
 

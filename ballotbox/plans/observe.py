@@ -46,7 +46,7 @@ def observe_stage(
     entries = entries.select(
         F.col("total_votes").alias("pos"), F.col("seq").alias("board_seq"), *history.FIELDS, "qualifies"
     )
-    rows, emitted = history.boards_at(entries, k)
+    rows, emitted = history.boards_at(entries, k, counts_rise=True)
     leaderboard_messages(rows, emitted).write.parquet(f"{work}/leaderboard_messages")
     boards = spark.read.parquet(f"{work}/leaderboard_messages").count()  # from file footers; a tap is lost with an empty branch
 

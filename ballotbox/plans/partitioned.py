@@ -17,14 +17,14 @@ from ballotbox import DEFAULT_MIN_VOTES
 from ballotbox.functions import single
 from ballotbox.operators import ranking
 from ballotbox.operators.ordering import Buckets, counts_up_to, ordered_scan
-from ballotbox.plans.common import load_ratings, load_votes
+from ballotbox.plans.common import load_ratings, load_votes, write_table
 from ballotbox.sources.votes import VOTE_COLUMNS
 
 
 def partition_local_entries(votes: DataFrame, width: Buckets, partitions: int, known: DataFrame | None = None) -> DataFrame:
     """Per vote: its processing partition and the entry with partition-local counters.
 
-    ``known`` gives the ``processing_partition`` of a ``title_id``, one row for
+    ``known``, a plain table so that Spark can split a hot title, gives the ``processing_partition`` of a ``title_id``, one row for
     each; other titles go to one of ``partitions`` by hash.
     """
     hashed = F.pmod(F.hash("title_id"), F.lit(partitions))
@@ -65,6 +65,7 @@ def partition_local_ratings(
     if partitions is None:
         updates = load_ratings(spark, data_dir, "partition-local-titles").rows
         known = updates.groupBy("title_id").agg(F.min_by("kafka_partition", "seq").alias("processing_partition"))
+        known = write_table(known, f"{d.work_dir}/title_partitions")
         partitions = (known.agg(F.max("processing_partition")).first()[0] or 0) + 1
     e = partition_local_entries(d.rows.select(*VOTE_COLUMNS), d.width, partitions, known)
     e = e.withColumn("rating_average", single.mean_rating(F.col("rating_sum"), F.col("vote_count")))

@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from ballotbox.operators import sketches as sketch_operators
 from ballotbox.plans import boards, history, observe, partitioned, ratings, sketches, state, votes
 from ballotbox.sources import boards as board_source
 from tests.compare import duck, normalise
@@ -204,3 +205,9 @@ def test_leaderboard_as_of_edges(spark, data_dir):
     assert history.leaderboard_as_of(spark, data_dir, int(lo) - 1).count() == 0
     above = history.leaderboard_as_of(spark, data_dir, int(hi) + 1)
     assert _rows(above).equals(_rows(votes.top_rated(spark, data_dir)))
+
+
+def test_approx_top_rated_keeps_every_title_over_the_threshold(spark):
+    """30,000 titles with one vote each hide one with four. All votes are made up for the test."""
+    votes = spark.range(30_004).selectExpr("id AS seq", "if(id < 4, 'few', concat('t', id)) AS title_id", "5L AS rating")
+    assert [r.title_id for r in sketch_operators.approx_top_rated(votes, min_votes=3).collect()] == ["few"]
