@@ -27,7 +27,8 @@ SPLIT_PATTERN = (
 )
 WORD_CUT = re.compile(r" (?=\S)(?<=\S )")
 #: White space that only the tokenizers library can split: tiktoken's pattern engine stops at a million characters.
-LONG_SPACE = re.compile(r"\s{100000}")
+LONG_SPACE_CHARS = 100_000
+LONG_SPACE = re.compile(rf"\s{{{LONG_SPACE_CHARS}}}")
 #: Encoded pieces that a worker keeps (about 100 MB); it starts afresh when they are full.
 CACHED_PIECES = 400_000
 
@@ -169,7 +170,7 @@ def encode_plain(text: str | None, ranks: bytes) -> bytes:
     """The ids that ``Codec`` gives, in the same form, by the faster ``tiktoken`` wherever that can take the text."""
     if not text:
         return b""
-    if LONG_SPACE.search(text):
+    if len(text) >= LONG_SPACE_CHARS and LONG_SPACE.search(text):
         return next(codec(ranks).encode_all([text]))
     return rank_encoder(ranks).encode_to_numpy(text).astype("<u4").tobytes()
 
