@@ -23,6 +23,21 @@ def mean_rating(rating_sum: Column, vote_count: Column) -> Column:
     return f32(f32(rating_sum) / f32(vote_count))
 
 
+def nearest_sum(rating_average: Column, vote_count: Column) -> Column:
+    """The whole number nearest to ``rating_average * vote_count``, halves away from zero.
+
+    The product is taken in parts that a double holds exactly: the whole part of
+    the average, and its fraction (24 bits) times two halves of the count.
+    """
+    average, count = F.abs(rating_average.cast("double")), F.abs(vote_count)
+    whole = F.floor(average)
+    low = count % F.lit(1 << 26)
+    parts = [(average - whole) * n.cast("double") for n in (count - low, low)]
+    rest = sum((p - F.floor(p) for p in parts), F.lit(0.5))
+    nearest = whole * count + F.floor(parts[0]) + F.floor(parts[1]) + F.floor(rest)
+    return nearest * (F.signum(rating_average.cast("double")) * F.signum(vote_count.cast("double"))).cast("long")
+
+
 def avg_votes(total_votes: Column, title_count: Column) -> Column:
     """Popularity baseline f(f(total_votes) / f(title_count))."""
     return f32(f32(total_votes) / f32(title_count))

@@ -514,3 +514,92 @@ LATEST_BOARD_SQL = BOARD_ENTRIES_CTE + """
 SELECT board_seq, CAST(rank AS INTEGER) AS rank, title_id, score, rating_average, vote_count, total_votes, title_count
 FROM ranked WHERE rank <= 10 AND board_seq = (SELECT max(seq) FROM lists)
 """
+
+TITLE_ID_REPAIR_SQL = VOTES_CTE + """
+, titles AS (
+  SELECT title_id, count(*) AS n,
+         translate(trim(title_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ０１２３４５６７８９', 'abcdefghijklmnopqrstuvwxyz0123456789') AS repaired
+  FROM votes GROUP BY title_id
+)
+SELECT t.title_id, t.repaired AS repaired_title_id, CAST(t.n AS BIGINT) AS votes,
+       CAST(COALESCE(r.n, 0) AS BIGINT) AS repaired_title_votes
+FROM titles t LEFT JOIN titles r ON r.title_id = t.repaired WHERE t.title_id <> t.repaired
+"""
+
+VOTE_SURGES_SQL = VOTES_CTE + """
+, dated AS (SELECT *, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day FROM votes)
+, days AS (SELECT title_id, day, count(*) AS n, sum(rating) AS s FROM dated GROUP BY title_id, day)
+, sums AS (
+  SELECT *, sum(n) OVER (PARTITION BY title_id) AS tn, sum(s) OVER (PARTITION BY title_id) AS t_sum,
+         sum(n) OVER (PARTITION BY day) AS dn, sum(n) OVER () AS total
+  FROM days
+), expected AS (SELECT *, CAST(tn AS DOUBLE) * CAST(dn AS DOUBLE) / CAST(total AS DOUBLE) AS e FROM sums)
+SELECT title_id, day, CAST(n AS BIGINT) AS votes, e AS expected_votes, n / e AS surge,
+       CAST(CAST(s AS FLOAT) / CAST(n AS FLOAT) AS FLOAT) AS rating_average,
+       CASE WHEN tn > n THEN CAST(CAST(t_sum - s AS FLOAT) / CAST(tn - n AS FLOAT) AS FLOAT) END AS other_rating_average
+FROM expected
+"""
+
+# The first ten titles for every threshold at which some title drops out, and for the one below it.
+BOARD_BY_THRESHOLD_SQL = VOTES_CTE + VOTE_ENTRIES_CTE + """
+, last AS (SELECT * FROM scored QUALIFY row_number() OVER (PARTITION BY title_id ORDER BY seq DESC) = 1)
+, thresholds AS (SELECT 0 AS m UNION SELECT vote_count FROM last UNION SELECT vote_count - 1 FROM last)
+, boards AS (
+  SELECT m, title_id, score, vote_count FROM thresholds JOIN last ON vote_count > m
+  QUALIFY row_number() OVER (PARTITION BY m ORDER BY score DESC, title_id) <= 10
+)
+SELECT title_id, score, vote_count, CAST(min(m) AS BIGINT) AS lowest_min_votes, CAST(max(m) AS BIGINT) AS highest_min_votes
+FROM boards GROUP BY title_id, score, vote_count
+"""
+
+BOARD_VOTE_LIFT_SQL = VOTE_HISTORY_CTE + """
+, before AS (
+  SELECT v.seq, v.title_id, b.board_seq FROM votes v ASOF LEFT JOIN emits b ON v.seq > b.board_seq
+), listed AS (
+  SELECT h.title_id, count(*) AS lt, count(*) FILTER (h.title_id = v.title_id) AS lv
+  FROM before v JOIN hist h USING (board_seq) GROUP BY h.title_id
+), counts AS (
+  SELECT title_id, lv, lt, (SELECT count(*) FROM votes v WHERE v.title_id = l.title_id) - lv AS uv,
+         (SELECT count(*) FROM votes) - lt AS ut
+  FROM listed l
+)
+SELECT title_id, CAST(lv AS BIGINT) AS listed_votes, CAST(lt AS BIGINT) AS listed_total, CAST(uv AS BIGINT) AS unlisted_votes,
+       CAST(ut AS BIGINT) AS unlisted_total, (lv / lt) / (uv / ut) AS lift
+FROM counts
+"""
+
+BOARD_MISSING_VOTES_SQL = VOTES_CTE + """
+, published AS (
+  SELECT p.board_seq, p.vote_seq, any_value(b.ts) AS published
+  FROM board_positions p JOIN board_messages b ON b.seq = p.board_seq GROUP BY p.board_seq, p.vote_seq
+)
+SELECT board_seq, published, CAST(count(v.seq) AS BIGINT) AS missing_votes, min(v.ts) AS oldest_missing
+FROM published LEFT JOIN votes v ON v.ts <= published AND v.seq > vote_seq
+GROUP BY board_seq, published
+"""
+
+TAKE_OVER_DEPLOYMENT_SQL = f"""
+WITH old AS (
+  {UPDATES_CTE}
+  SELECT title_id, CAST(round(CAST(rating_average AS DOUBLE) * vote_count) AS BIGINT) AS s, vote_count AS n
+  FROM updates QUALIFY row_number() OVER (PARTITION BY title_id ORDER BY seq DESC) = 1
+), new AS (
+  {VOTES_CTE}
+  SELECT title_id, sum(rating) AS s, count(*) AS n FROM votes GROUP BY title_id
+), titles AS (
+  SELECT title_id, CAST(sum(s) AS BIGINT) AS rating_sum, CAST(sum(n) AS BIGINT) AS vote_count
+  FROM (SELECT * FROM old UNION ALL SELECT * FROM new) GROUP BY title_id
+), baseline AS (
+  SELECT CAST(CAST(sum(vote_count) AS FLOAT) / CAST(count(*) AS FLOAT) AS FLOAT) AS votes_per_title FROM titles
+), rated AS (
+  SELECT *, CASE WHEN vote_count <> 0 THEN CAST(CAST(rating_sum AS FLOAT) / CAST(vote_count AS FLOAT) AS FLOAT) END
+              AS rating_average
+  FROM titles
+), ranked AS (
+  SELECT title_id, CAST(CAST(CAST(vote_count AS FLOAT) / votes_per_title AS FLOAT) * rating_average AS FLOAT) AS score
+  FROM rated, baseline WHERE vote_count > 500
+)
+SELECT title_id, rating_sum, vote_count, rating_average, score,
+       CASE WHEN score IS NOT NULL THEN CAST(row_number() OVER (ORDER BY score DESC NULLS LAST, title_id) AS INTEGER) END AS rank
+FROM rated LEFT JOIN ranked USING (title_id)
+"""

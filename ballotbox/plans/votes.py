@@ -106,18 +106,26 @@ def current_totals_board(votes: DataFrame, min_votes: int, k: int) -> DataFrame:
     return board_from_totals(per_title, min_votes, k)
 
 
-def board_from_totals(per_title: DataFrame, min_votes: int, k: int) -> DataFrame:
-    """Score per-title (rating_sum, vote_count) rows with all-title totals and keep the top k."""
+def scored_from_totals(per_title: DataFrame, min_votes: int) -> DataFrame:
+    """The entries of titles with more than ``min_votes`` votes, all scored with the totals over all titles.
+
+    ``per_title`` has title_id, rating_sum and vote_count.
+    """
     votes, titles = F.sum("vote_count").alias("votes"), F.count(F.lit(1)).alias("titles")
     totals = per_title.agg(F.struct(votes, titles).alias("totals")).scalar()
-    entries = per_title.select(
+    entries = ranking.min_votes_filter(per_title, min_votes).select(
         "title_id",
         single.mean_rating(F.col("rating_sum"), F.col("vote_count")).alias("rating_average"),
         "vote_count",
         totals["votes"].alias("total_votes"),
         totals["titles"].alias("title_count"),
     )
-    return ranking.top_k(ranking.min_votes_filter(ranking.with_score(entries), min_votes), k)
+    return ranking.with_score(entries)
+
+
+def board_from_totals(per_title: DataFrame, min_votes: int, k: int) -> DataFrame:
+    """Score per-title (rating_sum, vote_count) rows with all-title totals and keep the top k."""
+    return ranking.top_k(scored_from_totals(per_title, min_votes), k)
 
 
 def top_rated_current_totals(

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = [
-    "vote_messages", "rating_messages", "board_messages", "title_state", "events", "lineitem",
+    "vote_messages", "rating_messages", "board_messages", "board_positions", "title_state", "events", "lineitem",
 ]
 
 
