@@ -63,3 +63,16 @@ def test_empty_table_and_repeated_rows(spark):
     rows = spark.createDataFrame([(1, [1.0, 2.0], 0, ""), (1, [1.0, 2.0], 0, "")], SCHEMA)
     assert vector_join.near_vectors(rows.limit(0)).count() == 0
     assert [(r.n_links, r.component_id) for r in vector_join.near_vectors(rows).collect()] == [(1, 1), (1, 1)]
+
+
+def test_equal_vectors_are_counted_without_comparing_them(spark):
+    rows = spark.range(100_000).selectExpr("id AS vec_id", "array(1F, 2F, IF(id % 50000 = 7, 2.1F, 2F)) AS embedding")
+    got = vector_join.near_vectors(rows).groupBy("n_links", "component_id", "kept").count().collect()
+    assert {tuple(r) for r in got} == {(99_999, 0, False, 99_999), (99_999, 0, True, 1)}
+
+
+def test_plan_keeps_recall_and_bucket_sizes():
+    for n in (1, 10_000, 100_000, 10**9):
+        tables, projections = vector_join.plan(n)
+        assert n * vector_join.same_step(2 ** 0.5, 2.0) ** projections < 3
+        assert 1 - (1 - vector_join.same_step(0.2 ** 0.5, 2.0) ** projections) ** tables >= 0.93
