@@ -103,33 +103,34 @@ def segmented(names: DataFrame, counts: DataFrame) -> DataFrame:
     return names.join(found, "name", "left").select("name", "parts").mapInArrow(run, "name string, words array<string>")
 
 
-def judge(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
+def judge(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
+          block_share: float = 0.5) -> DataFrame:
     """Allow or block every page by its url.
 
     Returns one row per input row: ``id_col``, ``host``, ``path``, ``rule`` (the
     longest that fits, else null), ``verdict`` (``allow`` or ``block``: the
     rule's, else that of naive Bayes) and ``block_odds`` (log odds of naive
     Bayes; a tie at 0 allows). A null url, or one without ``://``, has an empty
-    host and path and no words. Without any judged page all log odds are 0.
+    host and path and no words. ``block_share`` is the share of bad pages to expect
+    where no rule fits: how many pages the rules hit says nothing about it.
+    Without any judged page the words have no say.
     """
     urls = written(pages.select(
         F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
         host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path")), "urls")
     ruled = written(rule_verdicts(urls, rules), "url-rules")
 
-    letters = r"[^\p{L}]+"
-    named = urls.select("row", F.explode(F.split("host", letters)).alias("name")).where("name <> ''")
+    names = lambda part, text: urls.select("row", F.lit(part).alias("part"), F.explode(F.split(text, r"[^\p{L}]+")).alias("name"))
+    named = names("host:", F.col("host")).unionByName(names("path:", F.lower("path"))).where("name <> ''")
     split = written(segmented(named, written(word_counts(pages, html_col), "word-counts")), "url-names")
-    tokens = named.join(split, "name").select("row", F.explode("words").alias("word")).select("row", F.concat(F.lit("host:"), "word").alias("token"))
-    path = urls.select("row", F.explode(F.split(F.lower("path"), letters)).alias("word")).where("word <> ''")
-    tokens = written(tokens.unionByName(path.select("row", F.concat(F.lit("path:"), "word").alias("token"))), "url-tokens")
+    tokens = named.join(split, "name").select("row", "part", F.explode("words").alias("word"))
+    tokens = written(tokens.select("row", F.concat("part", "word").alias("token")), "url-tokens")
 
     seen = tokens.join(ruled, "row").groupBy("token").agg(
         F.count_if(F.col("verdict") == "block").alias("block"), F.count_if(F.col("verdict") == "allow").alias("allow"))
     seen = written(seen, "url-token-counts")
     size, block, allow = (x or 0 for x in seen.agg(F.count("*"), F.sum("block"), F.sum("allow")).first())
-    judged = {r["verdict"]: r["count"] for r in ruled.groupBy("verdict").count().collect()}
-    prior = math.log((judged.get("block", 0) + 1) / (judged.get("allow", 0) + 1))
+    prior = math.log(block_share / (1 - block_share))
     weight = F.log((F.col("block") + 1) / F.lit(block + size + 1)) - F.log((F.col("allow") + 1) / F.lit(allow + size + 1))
     odds = tokens.join(seen.select("token", weight.alias("weight")), "token").groupBy("row").agg(F.sum("weight").alias("weight"))
 

@@ -65,3 +65,30 @@ def test_learned_words_block_unlisted_hosts(spark):
     rules = spark.createDataFrame([("bad.com/", "block"), ("good.com/", "allow")], "rule string, verdict string")
     got = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge(pages, rules).collect()}
     assert got[60] == (None, "block") and got[61] == (None, "allow")
+
+
+def test_hidden_hosts_get_the_verdict_of_their_rules(spark):
+    draw = random.Random(4)
+    topics = {"block": ["cheap", "pills", "casino", "bonus", "loans"], "allow": ["garden", "history", "school", "museum", "weather"]}
+    text = "<p>" + " ".join(sum(topics.values(), []) * 20) + "</p>"
+    hosts = [(v, "".join(draw.sample(topics[v], 2)) + f"{i}.org", "".join(draw.sample(topics[v], 2))) for i in range(60) for v in topics]
+    pages, rules, hidden = [], [], {}
+    for i, (verdict, host, path) in enumerate(hosts):
+        if i % 4 < 2:
+            hidden[len(pages)] = verdict
+        else:
+            rules.append((f"{host}/", verdict))
+        for n in range(1 if i % 4 < 2 else 1 + 20 * (verdict == "block")):  # rules that block are hit far more often
+            pages.append((len(pages), f"http://{host}/{path}/{n}", text))
+    judged = url_filter.judge(
+        spark.createDataFrame(pages, "page_id int, url string, html string"), spark.createDataFrame(rules, "rule string, verdict string"))
+    got = {r.page_id: r.verdict for r in judged.where("rule IS NULL").collect()}
+    wrong = [v for i, v in hidden.items() if got[i] != v]
+    assert len(got) == len(hidden) and wrong.count("allow") <= 1 and wrong.count("block") <= 1
+
+
+def test_names_in_paths_are_segmented(spark):
+    pages = [(0, "http://a.com/cheappills", "<p>cheap pills</p>"), (1, "http://b.org/pills-cheap", ""), (2, "http://b.com/x", ""), (3, "http://b.org/y", "")]
+    rules = spark.createDataFrame([("a.com/", "block"), ("b.com/", "allow")], "rule string, verdict string")
+    got = {r.page_id: r.block_odds for r in url_filter.judge(spark.createDataFrame(pages, "page_id int, url string, html string"), rules).collect()}
+    assert got[1] > got[3]
