@@ -35,14 +35,15 @@ def along_arrival(votes: DataFrame, boards: DataFrame) -> DataFrame:
     per_bucket = line.groupBy(BUCKET).agg(
         F.count("cast_at").alias("n"), F.max("cast_at").alias("newest"),
         F.min("cast_at").alias("oldest"), F.min("published").alias("first"))
-    buckets = Window.orderBy(BUCKET)
-    before, after = buckets.rowsBetween(Window.unboundedPreceding, -1), buckets.rowsBetween(1, Window.unboundedFollowing)
+    # What follows is read backwards: Spark works a frame that ends at the last row out anew for every row.
+    before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.orderBy(F.col(BUCKET).desc()).rowsBetween(Window.unboundedPreceding, -1)
     around = per_bucket.select(
         BUCKET, F.sum("n").over(before).alias("n"), F.max("newest").over(before).alias("newest"),
         F.min("oldest").over(after).alias("oldest"), F.min("first").over(after).alias("first"))
-    inside = Window.partitionBy(BUCKET).orderBy("seq", F.col("board_seq").asc_nulls_first())
-    up_to = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    onward = inside.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    inside = Window.partitionBy(BUCKET).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    up_to = inside.orderBy("seq", F.col("board_seq").asc_nulls_first())
+    onward = inside.orderBy(F.col("seq").desc(), F.col("board_seq").desc_nulls_last())
     return line.join(F.broadcast(around), BUCKET).select(  # one row per bucket
         "seq", "cast_at", "board_seq", "published",
         (F.coalesce("n", F.lit(0)) + F.count("cast_at").over(up_to)).alias("counted"),
