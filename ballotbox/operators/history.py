@@ -13,20 +13,23 @@ offer for a range of boards:
 * over a block that the range covers whole, the entry *spans* it; only the best
   k spanning entries can ever reach a board of that block.
 
-The numbers have no gaps, so blocks hold equally many boards however the
-updates that cause them are spread.
+The numbers have no gaps, or few, so blocks hold about equally many boards
+however the updates that cause them are spread.
 
 The best k spanning entries per block come from a dyadic cover: an entry
 spanning blocks [lo, hi] is assigned to the O(log n) aligned power-of-two
 ranges that tile [lo, hi], each range keeps its best k (a window limit that
 Spark applies partially before the shuffle), and a block merges the lists of
-its O(log n) enclosing ranges. An emission then ranks only its block's local
-entries plus those k, so the work is proportional to the output.
+its O(log n) enclosing ranges. A block's local entries and those k are put in
+order once, and each of its boards takes its entries from that list. So only
+entries are shuffled, never boards, and the work is proportional to the output.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotbox import DEFAULT_K
@@ -51,27 +54,30 @@ def numbered_boards(entries: DataFrame, counts_rise: bool = False) -> DataFrame:
     Adds ``emits``, ``start`` (the first board that can list the entry, which is
     the row's own board if it opens one) and ``next_start`` (the first board
     after the title's next update, null if there is none). An update that takes
-    a title below the threshold still ends its earlier entry. With
-    ``counts_rise``, as for votes, no title ever falls below it, so entries that
-    don't qualify are left out from the start. The result is checkpointed, as
-    several branches of the plan read it.
+    a title below the threshold still ends its earlier entry.
+
+    With ``counts_rise``, as for votes, no title ever falls below it, so entries
+    that don't qualify are left out from the start, and a board's number is its
+    ``pos``, which should have few gaps. If ``next_pos`` gives the ``pos`` of the
+    title's next update, nothing is left to compute. Otherwise the result is
+    checkpointed, as several branches of the plan read it.
     """
+    emits = F.col("can_emit") if "can_emit" in entries.columns else F.lit(True)
+    kept = ["pos", "board_seq", *FIELDS, "qualifies"]
+    if counts_rise and "next_pos" in entries.columns:
+        return entries.filter("qualifies").select(
+            *kept, emits.alias("emits"), F.col("pos").alias("start"), F.col("next_pos").alias("next_start"))
     ensure_checkpoint_dir(entries.sparkSession)
     entries = (entries.filter("qualifies") if counts_rise else entries).checkpoint(eager=True)
     width = suggest_bucket_width(entries, "pos")
-    emits = F.col("can_emit") if "can_emit" in entries.columns else F.lit(True)
     if counts_rise:
-        updates = entries
+        placed = entries.select(*kept, emits.alias("emits"), F.col("pos").alias("start"))
     else:
         updates = ordered_scan(entries, ["pos"], width, keys=["title_id"], lags=["qualifies"])
         emits = emits & (F.col("qualifies") | F.coalesce(F.col("prev_qualifies"), F.lit(False)))
-    live = (
-        updates.withColumn("emits", emits)
-        .filter(F.col("emits") | F.col("qualifies"))
-        .select("pos", "board_seq", *FIELDS, "qualifies", "emits")
-    )
-    counted = ordered_scan(live, ["pos"], width, sums={"start": F.col("emits").cast("long")})
-    placed = counted.withColumn("start", F.col("start") - F.col("emits").cast("long"))
+        live = updates.withColumn("emits", emits).filter(F.col("emits") | F.col("qualifies")).select(*kept, "emits")
+        counted = ordered_scan(live, ["pos"], width, sums={"start": F.col("emits").cast("long")})
+        placed = counted.withColumn("start", F.col("start") - F.col("emits").cast("long"))
     return ordered_scan(placed, ["pos"], width, keys=["title_id"], leads=["start"]).checkpoint(eager=True)
 
 
@@ -111,76 +117,110 @@ def boards_at(
     return boards_of(placed, emitted, k, block_boards), emitted.select("pos", "board_seq")
 
 
-def boards_of(placed: DataFrame, emitted: DataFrame, k: int = DEFAULT_K, block_boards: int = BLOCK_BOARDS) -> DataFrame:
-    """The boards that the rows ``emitted`` of ``placed`` (see ``numbered_boards``) open, and no others."""
-    last = placed.agg(F.max(F.when(F.col("emits"), F.col("start")))).first()[0] or 0
+def board_lists(
+    placed: DataFrame, emitted: DataFrame, k: int = DEFAULT_K, block_boards: int = BLOCK_BOARDS, previous: bool = False, few: bool = False,
+    keep: Callable[[DataFrame], DataFrame] = lambda offers: offers,
+) -> DataFrame:
+    """The boards numbered by ``start`` in the rows ``emitted``, one row each, from the entries in ``placed`` (see ``numbered_boards``).
+
+    Adds ``entries``, the board's entries as a list in board order, to the columns of ``emitted``.
+    With ``few``, only a small part of all boards is asked for, and entries are looked up for those.
+    If the lists are read more than once, ``keep`` may save the blocks' offers, from which they are quickly made.
+    With ``previous``, a block also covers the board before its first one, and
+    ``previous`` lists the entries of the board before.
+
+    A block's offers are put in order once. What lies behind k entries that span
+    the block is on none of its boards. Each board then takes its entries from the
+    short list that is left, so boards are neither shuffled nor sorted.
+    """
+    last = emitted.agg(F.max("start")).first()[0] or 0
     last_block = last // block_boards
     levels = max(1, last_block.bit_length())
-    block = lambda c: F.expr(f"`{c}` div {block_boards}")
-    cut = lambda c: F.when(F.col(c) % block_boards != 0, block(c))  # the block that the boundary divides, if any
-
-    cand = placed.filter("qualifies AND (next_start IS NULL OR start < next_start)").select("start", "next_start", *FIELDS)
-    parts = F.array_distinct(F.array_compact(F.array(cut("start"), cut("next_start"))))
-    local = cand.select("*", F.explode(parts).alias("blk"))
-
-    spanning = cand.select(
-        "*",
-        F.expr(f"(start + {block_boards - 1}) div {block_boards}").alias("lo"),
-        F.coalesce(block("next_start") - 1, F.lit(last_block)).alias("hi"),
-    ).filter(F.col("lo") <= F.col("hi"))
+    back = int(previous)
+
+    ranges = placed.filter("qualifies AND (next_start IS NULL OR start < next_start)").select(
+        "start", "next_start", *FIELDS,
+        F.expr(f"(start + {back + block_boards - 1}) div {block_boards}").alias("lo"),
+        F.least(F.expr(f"next_start div {block_boards} - 1"), F.lit(last_block)).alias("hi"),
+        F.expr(f"start div {block_boards}").alias("_head"),
+        F.coalesce(F.expr(f"(next_start - {1 - back}) div {block_boards}"), F.lit(last_block)).alias("_tail"),
+    )
+    in_part = F.array_distinct(F.array_compact(F.array(
+        F.when(F.col("_head") < F.col("lo"), F.col("_head")), F.when(F.col("_tail") > F.col("hi"), F.col("_tail")))))
+    local = ranges.select("start", "next_start", *FIELDS, F.explode(in_part).alias("blk"), F.lit(0).alias("spans"))
+
+    spanning = ranges.drop("_head", "_tail").filter(F.col("lo") <= F.col("hi"))
     node_top = (
         dyadic_cover(spanning, levels)
         .withColumn("_r", F.row_number().over(Window.partitionBy("l", "j").orderBy(*board_order())))
         .filter(F.col("_r") <= k)
         .drop("_r")
     )
-
-    emitting = emitted.select("pos", "board_seq", F.col("start").alias("board"), block("start").alias("blk"))
+    opened = emitted.withColumn("blk", F.expr(f"start div {block_boards}")).withColumnRenamed("start", "board")
+    opened = opened.select("blk", *[c for c in opened.columns if c not in ("blk", "next_start", "emits", "qualifies", *FIELDS)])
+    blocks = opened.select("blk").distinct()
+    if few:
+        local = local.join(blocks, "blk", "left_semi")
     ancestors = (
-        emitting.select("blk")
-        .distinct()
+        blocks
         .select("blk", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("l"))
         .select("blk", "l", F.expr("shiftright(blk, l)").alias("j"))
     )
-    span_top = (
-        ancestors.join(node_top, ["l", "j"])
-        .withColumn("_r", F.row_number().over(Window.partitionBy("blk").orderBy(*board_order())))
-        .filter(F.col("_r") <= k)
-        .select("start", "next_start", *FIELDS, "blk")
+    span_top = ancestors.join(node_top, ["l", "j"]).select("start", "next_start", *FIELDS, "blk", F.lit(1).alias("spans"))
+
+    in_order = Window.partitionBy("blk").orderBy(*board_order())
+    better = F.coalesce(F.sum("spans").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offers = (
+        local.unionByName(span_top)
+        .select("*", F.row_number().over(in_order).alias("_place"), better.alias("_better"))
+        .filter(F.col("_better") < k)
+        .groupBy("blk")
+        .agg(F.sort_array(F.collect_list(F.struct("_place", "start", "next_start", *FIELDS))).alias("_offers"))
     )
 
-    pairs = emitting.join(local.unionByName(span_top), "blk").filter(
-        (F.col("start") <= F.col("board")) & (F.col("next_start").isNull() | (F.col("next_start") > F.col("board")))
-    )
-    per_board = Window.partitionBy("blk", "board").orderBy(*board_order())
-    ranked = pairs.withColumn("rank", F.row_number().over(per_board).cast("int")).filter(F.col("rank") <= k)
-    return ranked.select("pos", "board_seq", "rank", *FIELDS)
+    offers = keep(offers)
+
+    def listed(board: Column) -> Column:
+        valid = F.filter("_offers", lambda x: (x["start"] <= board) & (x["next_start"].isNull() | (x["next_start"] > board)))
+        entry = lambda x: F.struct(*[x[c].alias(c) for c in FIELDS])
+        return F.transform(F.slice(F.coalesce(valid, F.array()), 1, k), entry)
+
+    lists = [listed(F.col("board")).alias("entries")] + [listed(F.col("board") - 1).alias("previous")] * previous
+    return opened.join(offers, "blk", "left").select(*[c for c in opened.columns if c != "blk"], *lists)
+
+
+def board_rows(boards: DataFrame) -> DataFrame:
+    """One row per board entry (``pos``, ``board_seq``, ``rank`` and the entry fields) of ``board_lists``."""
+    return boards.select("pos", "board_seq", F.posexplode("entries").alias("_i", "_e")).select(
+        "pos", "board_seq", (F.col("_i") + 1).alias("rank"), "_e.*")
+
+
+def boards_of(placed: DataFrame, emitted: DataFrame, k: int = DEFAULT_K, block_boards: int = BLOCK_BOARDS) -> DataFrame:
+    """The rows of the boards that the rows ``emitted`` of ``placed`` (see ``numbered_boards``) open, and of no others."""
+    return board_rows(board_lists(placed, emitted, k, block_boards))
 
 
-def title_rank_changes(board_rows: DataFrame, emitted: DataFrame) -> DataFrame:
+def title_rank_changes(boards: DataFrame) -> DataFrame:
     """Per board and title on it or on the board before: both ranks and the climb between them.
 
-    Each board's rows are handed on to the following board, where one
-    aggregation brings a title's two ranks together. The first board follows
-    an empty one. ``rank`` is null for a title that has left, ``previous_rank``
-    for one that is new.
+    ``boards`` comes from ``board_lists`` with ``previous``. The first board
+    follows an empty one. ``rank`` is null for a title that has left,
+    ``previous_rank`` for one that is new.
     """
-    following = ordered_scan(
-        emitted.select("pos", "board_seq"), ["pos"], suggest_bucket_width(emitted, "pos"), leads=["pos", "board_seq"])
-    none = F.lit(None).cast("int")
-    now = board_rows.select("pos", "board_seq", "title_id", "rank", none.alias("previous_rank"))
-    before = board_rows.join(following.drop("board_seq").filter("next_pos IS NOT NULL"), "pos").select(
-        F.col("next_pos").alias("pos"), F.col("next_board_seq").alias("board_seq"), "title_id",
-        none.alias("rank"), F.col("rank").alias("previous_rank"))
-    both = now.unionByName(before).groupBy("pos", "board_seq", "title_id").agg(
-        F.max("rank").alias("rank"), F.max("previous_rank").alias("previous_rank"))
-    return both.select("board_seq", "title_id", "rank", "previous_rank", (F.col("previous_rank") - F.col("rank")).alias("rank_change"))
-
-
-def board_changes(board_rows: DataFrame, emitted: DataFrame) -> DataFrame:
-    """Titles entering or leaving from one emitted board to the next."""
-    change = F.when(F.col("previous_rank").isNull(), F.lit("enter")).when(F.col("rank").isNull(), F.lit("exit"))
-    return title_rank_changes(board_rows, emitted).select("board_seq", "title_id", change.alias("change")).filter("change IS NOT NULL")
+    titles = F.array_distinct(F.concat("_now", "_before"))
+    rank_in = lambda c: F.nullif(F.array_position(c, F.col("title_id")), F.lit(0)).cast("int")
+    both = boards.select("board_seq", F.col("entries.title_id").alias("_now"), F.col("previous.title_id").alias("_before"))
+    ranks = both.select("*", F.explode(titles).alias("title_id")).select(
+        "board_seq", "title_id", rank_in("_now").alias("rank"), rank_in("_before").alias("previous_rank"))
+    return ranks.withColumn("rank_change", F.col("previous_rank") - F.col("rank"))
+
+
+def board_changes(boards: DataFrame) -> DataFrame:
+    """Titles entering or leaving from one board to the next; ``boards`` as for ``title_rank_changes``."""
+    now, before = F.col("entries.title_id"), F.col("previous.title_id")
+    change = lambda titles, name: F.transform(titles, lambda t: F.struct(t.alias("title_id"), F.lit(name).alias("change")))
+    changes = F.concat(change(F.array_except(now, before), "enter"), change(F.array_except(before, now), "exit"))
+    return boards.select("board_seq", F.explode(changes).alias("_c")).select("board_seq", "_c.*")
 
 
 def title_board_tenure(board_rows: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ballotbox import DEFAULT_K
 from ballotbox.functions.single import mean_rating
 from ballotbox.operators import history
-from ballotbox.operators.ordering import ordered_scan, suggest_bucket_width
 from ballotbox.operators.ranking import board_order
 
 DAY = 86_400_000_000  # microseconds
@@ -103,25 +102,21 @@ def board_by_threshold(scored: DataFrame, k: int = DEFAULT_K) -> DataFrame:
         "title_id", "score", "vote_count", "lowest_min_votes", (F.col("vote_count") - 1).alias("highest_min_votes"))
 
 
-def board_vote_lift(votes: DataFrame, placed: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+def board_vote_lift(entries: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Each listed title's share of the votes while it is on the board against its share while it is not.
 
-    ``placed`` comes from ``history.numbered_boards`` over the votes' entries,
-    with ``pos`` numbering all votes from 1. A board stands for the votes after
-    its own up to the next board's. Every vote on a listed title opens a board,
-    so the votes it gets while listed are the following boards that it opened itself.
+    ``entries``: every vote's entry, with ``pos`` numbering the votes from 1 and
+    ``next_pos`` (see ``history.numbered_boards``); it is read several times, so
+    give it as a written table. A vote arrives while the board that the votes
+    before it led to is up, and counts for each title on it.
     """
-    opened = placed.filter("emits")
-    total = votes.agg(F.count(F.lit(1))).scalar()
-    following = ordered_scan(
-        opened.select("pos", "title_id"), ["pos"], suggest_bucket_width(opened, "pos"), leads=["pos", "title_id"])
-    standing = following.select(
-        "pos", (F.coalesce("next_pos", total) - F.col("pos")).alias("stands"), F.col("next_title_id").alias("next_title"))
-    own = F.coalesce(F.col("next_title") == F.col("title_id"), F.lit(False))
-    listed = history.boards_of(placed, opened, k).select("pos", "title_id").join(standing, "pos").groupBy("title_id").agg(
-        F.sum(own.cast("long")).alias("listed_votes"), F.sum("stands").alias("listed_total"))
-    per_title = votes.groupBy("title_id").agg(F.count(F.lit(1)).alias("n"))
-    out = listed.filter("listed_total > 0").join(per_title, "title_id").select(
+    total = entries.agg(F.count(F.lit(1))).scalar()
+    arrivals = entries.select((F.col("pos") - 1).alias("start"), F.col("title_id").alias("voted"))
+    up = history.board_lists(history.numbered_boards(entries, counts_rise=True), arrivals, k)
+    listed = up.select("voted", F.explode("entries.title_id").alias("title_id")).groupBy("title_id").agg(
+        F.count_if(F.col("voted") == F.col("title_id")).alias("listed_votes"), F.count(F.lit(1)).alias("listed_total"))
+    per_title = entries.groupBy("title_id").agg(F.count(F.lit(1)).alias("n"))
+    out = listed.join(per_title, "title_id").select(
         "title_id", "listed_votes", "listed_total",
         (F.col("n") - F.col("listed_votes")).alias("unlisted_votes"),
         (total - F.col("listed_total")).alias("unlisted_total"),

@@ -9,7 +9,7 @@ from ballotbox import DEFAULT_K, DEFAULT_MIN_VOTES
 from ballotbox.operators import history
 from ballotbox.operators.ordering import counts_up_to
 from ballotbox.plans.common import load_votes, write_table
-from ballotbox.plans.history import positioned_entries
+from ballotbox.plans.history import placed_entries
 from ballotbox.sources import boards
 from ballotbox.sources.archive import read_table
 
@@ -21,24 +21,21 @@ def boards_by_position(
 ) -> DataFrame:
     """The job's board rows as of each ``vote_seq`` of ``positions`` (board_seq, vote_seq).
 
-    A position's board is the last one published up to it. Boards are numbered,
-    so counting them up to the position finds it, and only boards that some
-    position asks for are worked out.
+    A position's board is the one that the votes up to it lead to. Boards are
+    numbered by votes, so counting these up to the position finds it, and only
+    boards that some position asks for are worked out.
     """
     d = load_votes(spark, data_dir, "boards-by-position")
-    placed = history.numbered_boards(positioned_entries(d, min_votes), counts_rise=True)
-    emitted = placed.filter("emits")
     asked = counts_up_to(
-        emitted.select(F.col("board_seq").alias("seq"), F.lit(1).alias("one")),
-        positions.select(F.col("vote_seq").alias("seq"), F.col("board_seq").alias("archived_seq")),
+        d.rows.select("seq", F.lit(1).alias("one")),
+        positions.select(F.col("vote_seq").alias("seq"), "board_seq"),
         ["seq"],
         d.width,
-        {"published": "one"},
+        {"start": "one"},
     )
-    asked = write_table(asked.select("archived_seq", (F.col("published") - 1).alias("start")), f"{d.work_dir}/asked")
-    rows = history.boards_of(placed, emitted.join(asked, "start", "left_semi"), k).drop("board_seq")
-    at = asked.join(emitted.select("start", "pos"), "start").select("pos", F.col("archived_seq").alias("board_seq"))
-    return rows.join(at, "pos").select(*history.HISTORY_COLUMNS)
+    asked = write_table(asked.select("board_seq", "start", F.col("start").alias("pos")), f"{d.work_dir}/asked")
+    boards = history.board_lists(placed_entries(d, min_votes), asked, k, few=True)
+    return history.board_rows(boards).select(*history.HISTORY_COLUMNS)
 
 
 def compare_boards(archived: DataFrame, job: DataFrame) -> DataFrame:

@@ -54,8 +54,8 @@ def board_vote_lift(
 ) -> DataFrame:
     """Whether the board brings votes: each listed title's share of all votes while on it and while not."""
     d = load_votes(spark, data_dir, "board-vote-lift")
-    placed = history.numbered_boards(positioned_entries(d, min_votes), counts_rise=True)
-    return reports.board_vote_lift(d.rows, placed, k)
+    entries = positioned_entries(d.rows, d.width, min_votes)
+    return reports.board_vote_lift(write_table(entries, f"{d.work_dir}/entries"), k)
 
 
 def board_missing_votes(spark: SparkSession, data_dir: str) -> DataFrame:
