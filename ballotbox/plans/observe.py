@@ -9,7 +9,8 @@ from ballotbox import DEFAULT_K, DEFAULT_MIN_VOTES
 from ballotbox.operators import history
 from ballotbox.operators.metrics import Taps
 from ballotbox.operators.ordering import suggest_bucket_width
-from ballotbox.plans.history import entries_from_votes, leaderboard_messages
+from ballotbox.plans.common import write_table
+from ballotbox.plans.history import board_list_messages, positioned_entries
 from ballotbox.session import new_work_dir
 from ballotbox.sources import votes as vote_source
 from ballotbox.sources.archive import read_table
@@ -24,7 +25,7 @@ def observe_stage(
 
     Metrics: rows, messages, archive_copies, the four rejection reasons,
     votes, titles, qualifying_updates and boards. All but the last two are observed
-    on the plans that produce the outputs, during the two writes the run does anyway.
+    on the plans that produce the outputs, during the writes the run does anyway.
     """
     work = new_work_dir(spark, "observe-stage")
     taps = Taps()
@@ -42,12 +43,10 @@ def observe_stage(
 
     written = spark.read.parquet(f"{work}/decoded")
     votes = vote_source.votes_of(written.filter(F.col("outcome") == "vote")).select(*vote_source.VOTE_COLUMNS)
-    entries = entries_from_votes(votes, suggest_bucket_width(votes, "seq"), min_votes, taps=taps)
-    entries = entries.select(
-        F.col("total_votes").alias("pos"), F.col("seq").alias("board_seq"), *history.FIELDS, "qualifies"
-    )
-    rows, emitted = history.boards_at(entries, k, counts_rise=True)
-    leaderboard_messages(rows, emitted).write.parquet(f"{work}/leaderboard_messages")
+    entries = positioned_entries(votes, suggest_bucket_width(votes, "seq"), min_votes, taps)
+    placed = write_table(history.numbered_boards(entries, counts_rise=True), f"{work}/entries")
+    boards = history.board_lists(placed, placed.filter("emits"), k)
+    board_list_messages(boards).write.parquet(f"{work}/leaderboard_messages")
     boards = spark.read.parquet(f"{work}/leaderboard_messages").count()  # from file footers; a tap is lost with an empty branch
 
     m = taps.values()
