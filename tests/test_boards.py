@@ -54,6 +54,29 @@ def test_boards_equal_a_replay(spark, case):
     assert sorted((r.pos, r["rank"], r.title_id) for r in got.collect()) == sorted((p, *x) for p, board in want.items() for x in board)
 
 
+@pytest.mark.parametrize("query", ["top_rated_history", "title_rank_changes", "board_changes"])
+def test_boards_are_not_shuffled(spark, data_dir, query):
+    """Boards hold ten times the rows of the entries that they are made of, so only entries may move."""
+    plan = getattr(history, query)(spark, data_dir, min_votes=20)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Join")]
+
+
+def test_rank_changes_cross_the_borders_of_blocks(spark):
+    updates = [(i + 1, f"t{i * 7 % 13}", i * 31 % 17) for i in range(100)]
+    later = {pos: next((p for p, t, _ in updates if t == title and p > pos), None) for pos, title, _ in updates}
+    rows = [(*entry(*u), later[u[0]]) for u in updates]
+    placed = boards_over_time.numbered_boards(spark.createDataFrame(rows, f"{SCHEMA}, next_pos long"), counts_rise=True)
+    lists = boards_over_time.board_lists(placed, placed, k=3, block_boards=8, previous=True)
+    boards = plain_boards([r[:10] for r in rows], 3)
+    want = set()
+    for pos in boards:
+        now, before = ({t: rank for rank, t in boards.get(p, [])} for p in (pos, pos - 1))
+        want |= {(pos, t, now.get(t), before.get(t)) for t in {*now, *before}}
+    assert {tuple(r)[:4] for r in boards_over_time.title_rank_changes(lists).collect()} == want
+    got = {tuple(r) for r in boards_over_time.board_changes(lists).collect()}
+    assert got == {(p, t, "exit" if now is None else "enter") for p, t, now, before in want if now is None or before is None}
+
+
 def test_a_rerun_of_a_sink_leaves_one_set(spark, data_dir):
     for write in (history.write_ratings, history.write_leaderboard):
         folder = f"{tempfile.mkdtemp(prefix='ballotbox-sink-')}/messages"
