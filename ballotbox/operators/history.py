@@ -39,7 +39,7 @@ from ballotbox.session import ensure_checkpoint_dir
 
 FIELDS = ["title_id", "score", "rating_average", "vote_count", "total_votes", "title_count"]
 HISTORY_COLUMNS = ["board_seq", "rank", *FIELDS]
-BLOCK_BOARDS = 32
+BLOCK_BOARDS = 128
 
 
 def numbered_boards(entries: DataFrame, counts_rise: bool = False) -> DataFrame:
