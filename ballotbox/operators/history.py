@@ -23,6 +23,10 @@ Spark applies partially before the shuffle), and a block merges the lists of
 its O(log n) enclosing ranges. A block's local entries and those k are put in
 order once, and each of its boards takes its entries from that list. So only
 entries are shuffled, never boards, and the work is proportional to the output.
+
+Most entries are never among the best k. They are left out before all that:
+the boards are cut into a few hundred stretches, and where k titles stay at or
+above some score for a whole stretch, no entry below it is on a board there.
 """
 
 from __future__ import annotations
@@ -40,6 +44,7 @@ from ballotbox.session import ensure_checkpoint_dir
 FIELDS = ["title_id", "score", "rating_average", "vote_count", "total_votes", "title_count"]
 HISTORY_COLUMNS = ["board_seq", "rank", *FIELDS]
 BLOCK_BOARDS = 128
+STRETCHES = 256
 
 
 def numbered_boards(entries: DataFrame, counts_rise: bool = False) -> DataFrame:
@@ -81,6 +86,40 @@ def numbered_boards(entries: DataFrame, counts_rise: bool = False) -> DataFrame:
     return ordered_scan(placed, ["pos"], width, keys=["title_id"], leads=["start"]).checkpoint(eager=True)
 
 
+def floors(entries: DataFrame, last: int, stretch: int, k: int) -> list[float]:
+    """For each stretch of so many boards up to board ``last``, a score that the best k entries never fall below in it.
+
+    It is the k-th best of the titles' lowest scores, over the titles that have an entry on offer all through the
+    stretch, and minus infinity where fewer than k have one.
+    """
+    end = F.least(F.coalesce("next_start", F.lit(last + 1)), F.lit(last + 1))
+    pieces = entries.filter(F.col("score").isNotNull()).select("title_id", "score", "start", end.alias("end")).select(
+        "*", F.explode(F.sequence(F.expr(f"start div {stretch}"), F.expr(f"(end - 1) div {stretch}"))).alias("part"))
+    first, behind = F.col("part") * stretch, F.least((F.col("part") + 1) * stretch, F.lit(last + 1))
+    lowest = (
+        pieces.groupBy("part", "title_id")
+        .agg(F.min("score").alias("score"), F.sum(F.least("end", behind) - F.greatest("start", first)).alias("boards"))
+        .filter(F.col("boards") == behind - first)
+    )
+    best = Window.partitionBy("part").orderBy(F.col("score").desc())
+    kth = lowest.withColumn("_r", F.row_number().over(best)).filter(F.col("_r") <= k).filter(F.col("_r") == k)
+    found = {r["part"]: r["score"] for r in kth.select("part", "score").collect()}  # at most STRETCHES rows
+    return [found.get(part, float("-inf")) for part in range(last // stretch + 1)]
+
+
+def contenders(entries: DataFrame, last: int, k: int, block_boards: int = BLOCK_BOARDS) -> DataFrame:
+    """The ``entries`` without most of those that are not among the best k on any board up to ``last``."""
+    entries = entries.filter(F.col("start") <= last)
+    stretch = max(block_boards, -(-(last + 1) // STRETCHES))
+    if last < stretch:
+        return entries
+    least = F.array(*[F.lit(x).cast("float") for x in floors(entries, last, stretch, k)])
+    head = F.expr(f"start div {stretch}").cast("int")
+    tail = F.coalesce(F.least(F.expr(f"(next_start - 1) div {stretch}"), F.lit(last // stretch)), F.lit(last // stretch)).cast("int")
+    reaches = F.exists(F.slice(least, head + 1, tail - head + 1), lambda floor: F.col("score") >= floor)
+    return entries.filter(F.coalesce(reaches, F.lit(True)))
+
+
 def dyadic_cover(spanning: DataFrame, levels: int) -> DataFrame:
     """Assign each row spanning blocks [lo, hi] to the aligned ranges (l, j) tiling it.
 
@@ -138,7 +177,8 @@ def board_lists(
     levels = max(1, last_block.bit_length())
     back = int(previous)
 
-    ranges = placed.filter("qualifies AND (next_start IS NULL OR start < next_start)").select(
+    on_offer = placed.filter("qualifies AND (next_start IS NULL OR start < next_start)")
+    ranges = contenders(on_offer, last, k, block_boards).select(
         "start", "next_start", *FIELDS,
         F.expr(f"(start + {back + block_boards - 1}) div {block_boards}").alias("lo"),
         F.least(F.expr(f"next_start div {block_boards} - 1"), F.lit(last_block)).alias("hi"),

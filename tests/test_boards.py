@@ -54,6 +54,17 @@ def test_boards_equal_a_replay(spark, case):
     assert sorted((r.pos, r["rank"], r.title_id) for r in got.collect()) == sorted((p, *x) for p, board in want.items() for x in board)
 
 
+def test_only_contenders_are_compared(spark):
+    """Made-up entries of 60 titles, of which few ever reach the board; the rest is left out and the boards stay the same."""
+    rows = [entry(i, f"t{i % 60:02}", i % 60 + i * 7919 % 5) for i in range(6000)]
+    placed = boards_over_time.numbered_boards(spark.createDataFrame(rows, SCHEMA)).checkpoint()
+    kept = boards_over_time.contenders(placed, 5999, k=3, block_boards=16)
+    assert kept.count() < 1000
+    got = boards_over_time.boards_of(placed, placed.filter("emits"), k=3, block_boards=16)
+    want = plain_boards(rows, 3)
+    assert sorted((r.pos, r["rank"], r.title_id) for r in got.collect()) == sorted((p, *x) for p, board in want.items() for x in board)
+
+
 @pytest.mark.parametrize("query", ["top_rated_history", "title_rank_changes", "board_changes"])
 def test_boards_are_not_shuffled(spark, data_dir, query):
     """Boards hold ten times the rows of the entries that they are made of, so only entries may move."""
