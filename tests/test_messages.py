@@ -42,6 +42,22 @@ def test_decoding_is_strict(spark, value, reason):
     assert vote_source.classify_votes(rows).first()["reason"] == reason
 
 
+def test_each_message_is_judged_once(spark):
+    """The reason decides on several columns, and is worked out once for all of them."""
+    messages = spark.createDataFrame([(1, 0, 1, None, None, vote("a"))], ARCHIVE)
+    plan = vote_source.classify_votes(messages)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("THEN malformed") == 1 and plan.count("lengthOfJsonArray") == 2
+
+
+@pytest.mark.parametrize(("value", "reason"), [
+    ('null {"rating": 5, "titleId": "a"}', "malformed"), ('{"rating": 5, "titleId": "a}', "malformed"), ('{"rating": 5, "titleId": "}"}', None),
+    ('[{"rating": 5, "titleId": "a"}', "malformed"), ('{"rating": " 7.9 ", "titleId": "a"}', None), ('{"rating": "7x", "titleId": "a"}', "bad_rating"),
+])
+def test_braces_and_numbers_in_odd_places(spark, value, reason):
+    row = vote_source.classify_votes(spark.createDataFrame([(1, 0, 1, None, None, value)], ARCHIVE)).first()
+    assert row["reason"] == reason and row["rating"] == (None if reason else 7 if "7.9" in value else 5)
+
+
 @pytest.mark.parametrize("rest", [",0]", ",0] junk", "] junk", "]", ", 0], [1", ",", " 0", "}"])
 def test_text_after_the_object_is_malformed_in_every_archive(spark, rest):
     archive = lambda *values: spark.createDataFrame([(i, 0, i, None, None, v) for i, v in enumerate(values)], ARCHIVE)
