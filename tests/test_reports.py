@@ -38,6 +38,22 @@ def test_missing_votes_with_clocks_far_apart(spark):
     assert got == {b: (len(x), min(x, default=None)) for b, x in late.items()}
 
 
+def test_votes_in_time_carry_nothing_but_their_time(spark):
+    votes = spark.createDataFrame([(10 * i, 10 * i) for i in range(200)] + [(2001, 9000)], "seq long, cast_at long")
+    boards = spark.createDataFrame([(i, 100 * i, 100 * i + 25) for i in range(25)], "board_seq long, seq long, published long")
+    line = board_lag.along_arrival(votes, boards).filter("board_seq IS NULL").drop("board_seq", "published").collect()
+    filled = {r.cast_at: sum(x is not None for x in r) for r in line}
+    assert len(filled) == 201 and filled.pop(9000) == 2 and set(filled.values()) == {1}
+
+
+def test_votes_between_the_same_boards_are_one_row(spark):
+    votes = spark.createDataFrame([(i // 100, 50 + i) for i in range(1000)], "place long, cast_at long")
+    boards = spark.createDataFrame([(100,), (600,), (5000,)], "published long")
+    got = {(r.place, r.published): r.votes for r in board_lag.published_before(votes, boards).collect()}
+    want = {(i, 100 if i < 5 else 600): 100 for i in range(1, 10) if i != 5} | {(0, 100): 49, (5, 100): 51, (5, 600): 49}
+    assert got == want
+
+
 def test_thresholds_with_ties(spark):
     draw = random.Random(8)
     titles = [(f"t{i:03}", float(draw.randrange(12)), draw.randrange(1, 60)) for i in range(300)]
