@@ -142,3 +142,18 @@ def test_counters_of_several_partitions_equal_a_count_by_hand(spark):
     got = partition_local_entries(spark.createDataFrame(rows, "seq long, title_id string, rating long"), Buckets(0, 2), 1, known)
     assert {r.seq: (r.processing_partition, r.total_votes, r.title_count, r.vote_count) for r in got.collect()} == {
         1: (0, 1, 1, 1), 2: (1, 1, 1, 1), 3: (0, 2, 1, 2), 4: (0, 3, 2, 1), 5: (1, 2, 1, 2), 6: (0, 4, 2, 2)}
+
+
+def test_votes_stamped_with_both_counters_are_shuffled_once(spark):
+    votes = spark.range(60).selectExpr("id AS seq", "concat('t', id * id % 7) AS title_id", "id % 10 AS rating")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # a plan shows its reused shuffles only then
+    try:
+        entries = history.positioned_entries(votes, Buckets(0, 10), 0)
+        plan = entries._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("ReusedExchange [seq") == 1
+    following = {r["pos"]: r["next_pos"] for r in entries.collect()}
+    titles = [r["title_id"] for r in votes.orderBy("seq").collect()]
+    assert following == {i + 1: next((j + 1 for j in range(i + 1, len(titles)) if titles[j] == t), None) for i, t in enumerate(titles)}
