@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballotbox.operators import history as boards_over_time
-from ballotbox.operators.ordering import Buckets
+from ballotbox.operators.ordering import Buckets, ordered_scan, suggest_bucket_width
 from ballotbox.plans import archived_boards, history, streams, votes
 from ballotbox.plans.partitioned import partition_local_entries
 from ballotbox.sources.archive import read_table
@@ -157,3 +157,14 @@ def test_votes_stamped_with_both_counters_are_shuffled_once(spark):
     following = {r["pos"]: r["next_pos"] for r in entries.collect()}
     titles = [r["title_id"] for r in votes.orderBy("seq").collect()]
     assert following == {i + 1: next((j + 1 for j in range(i + 1, len(titles)) if titles[j] == t), None) for i, t in enumerate(titles)}
+
+
+def test_large_scans_are_dealt_out_by_rows(spark):
+    """Columns that compress well look small to Spark, which would give all these votes to four tasks."""
+    votes = spark.range(20_000).selectExpr("id AS seq", "concat('t', id % 50) AS title_id").repartition(4)
+    width = suggest_bucket_width(votes, "seq", rows_per_bucket=1000)
+    for keys in ([], ["title_id"]):
+        counted = ordered_scan(votes, ["seq"], width, keys=keys, sums={"n": F.lit(1)})
+        per_task = [r["count"] for r in counted.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == 20_000 and max(per_task) <= 4000
+        assert counted.agg(F.max("n")).first()[0] == (400 if keys else 20_000)
