@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from ballotbox.operators import history as boards_over_time
@@ -168,3 +170,14 @@ def test_large_scans_are_dealt_out_by_rows(spark):
         per_task = [r["count"] for r in counted.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(per_task) == 20_000 and max(per_task) <= 4000
         assert counted.agg(F.max("n")).first()[0] == (400 if keys else 20_000)
+
+
+def test_boards_of_a_block_are_read_in_parts():
+    """More boards than are read off at a time, and one without entries; the reader is sent to workers as it is here."""
+    names = boards_over_time.FIELDS
+    offers = [dict(dict.fromkeys(names), title_id=t, start=a, end=b) for t, a, b in (("a", 0, 2000), ("b", 1000, 3000), ("c", 0, 3000))]
+    batch = pa.RecordBatch.from_pylist([{"_boards": [{"board": i} for i in range(2500)], "_offers": offers}, {"_boards": [{"board": 7}], "_offers": offers[1:2]}])
+    sent = cloudpickle.dumps(boards_over_time.board_reader(["board"], {"entries": 0}, 2))
+    got = [r for out in cloudpickle.loads(sent)(iter([batch])) for r in out.to_pylist()]
+    want = [(i, ["ac", "ab", "bc"][i // 1000]) for i in range(2500)] + [(7, "")]
+    assert [(r["board"], "".join(e["title_id"] for e in r["entries"])) for r in got] == want
